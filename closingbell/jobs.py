@@ -14,7 +14,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closingbell.operators import analytics, history
+from closingbell.operators import bars as bar_ops
 from closingbell.operators import report as rpt
+from closingbell.plans import ledger as ledger_ops
+from closingbell.sources import bar_store, delivered_csv, objects
 from closingbell.tables import read_table
 
 # Configured run parameters of the daily job over the first quarter of 2024.
@@ -94,3 +98,213 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected bars with every configured value present."""
     return rpt.drop_incomplete_rows(_bars(spark, tables_dir))
+
+
+# --- the ledger -------------------------------------------------------------
+
+
+def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.check_ledger(read_table(spark, tables_dir, "run_ledger"))
+
+
+def processed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct source dates already recorded in the ledger."""
+    return ledger_ops.processed_dates(_ledger(spark, tables_dir))
+
+
+def missing_dates(
+    spark: SparkSession, tables_dir: str, start: dt.date = JOB_START_DATE, today: dt.date = JOB_TODAY
+) -> DataFrame:
+    """Calendar days from the start date to today that the ledger lacks."""
+    return ledger_ops.missing_dates(spark, _ledger(spark, tables_dir), start, today)
+
+
+def earliest_missing_date(
+    spark: SparkSession, tables_dir: str, start: dt.date = JOB_START_DATE, today: dt.date = JOB_TODAY
+) -> DataFrame:
+    """The earliest day from the start date to today that the ledger lacks."""
+    return ledger_ops.earliest_missing_date(spark, _ledger(spark, tables_dir), start, today)
+
+
+def pending_window(
+    spark: SparkSession, tables_dir: str, start: dt.date = JOB_START_DATE, today: dt.date = JOB_TODAY
+) -> DataFrame:
+    """First date to report and the days to read."""
+    return ledger_ops.pending_window(spark, _ledger(spark, tables_dir), start, today)
+
+
+def dates_to_record(
+    spark: SparkSession, tables_dir: str, start: dt.date = JOB_START_DATE, today: dt.date = JOB_TODAY
+) -> DataFrame:
+    """Days a run with this window marks as done."""
+    return ledger_ops.dates_to_record(pending_window(spark, tables_dir, start, today))
+
+
+def parse_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows with a parsed date and processing timestamp."""
+    return ledger_ops.parse_ledger(_ledger(spark, tables_dir))
+
+
+def ledger_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger's stored column names and whether they are the expected two."""
+    columns = read_table(spark, tables_dir, "run_ledger").columns
+    return spark.createDataFrame(
+        [(columns, ledger_ops.ledger_columns_valid(columns))], "columns array<string>, valid boolean"
+    )
+
+
+def ledger_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source dates recorded more than once."""
+    return ledger_ops.ledger_duplicates(_ledger(spark, tables_dir))
+
+
+def stale_ledger_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed dates that later received bars."""
+    return ledger_ops.stale_ledger_dates(_ledger(spark, tables_dir), _bars(spark, tables_dir))
+
+
+# --- cleaning bars ----------------------------------------------------------
+
+
+def bar_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar with the first validation rule it breaks (null when clean)."""
+    return bar_ops.with_rejection_reason(_bars(spark, tables_dir))
+
+
+def drop_exact_duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars with exact repeats removed."""
+    return bar_ops.drop_exact_duplicates(_bars(spark, tables_dir))
+
+
+def dedupe_redelivered_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First delivery of every bar sent more than once."""
+    return bar_ops.dedupe_redelivered(_bars(spark, tables_dir))
+
+
+# --- market analytics -------------------------------------------------------
+
+
+def hourly_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly open, close, low, high and volume per instrument."""
+    return analytics.hourly_ohlcv(_bars(spark, tables_dir))
+
+
+def weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly open, close, low, high and volume per instrument."""
+    return analytics.weekly_rollup_from_bars(_bars(spark, tables_dir))
+
+
+def instrument_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument: first and last day, days traded, bars and incomplete bars."""
+    return analytics.instrument_coverage(_bars(spark, tables_dir))
+
+
+def daily_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: instruments, volume and counts of rising, falling and flat openings."""
+    return analytics.daily_market_summary(daily_report(spark, tables_dir))
+
+
+def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten largest opening changes."""
+    return analytics.top_movers(daily_report(spark, tables_dir))
+
+
+def most_traded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten largest volumes and their share of the day."""
+    return analytics.most_traded(daily_report(spark, tables_dir))
+
+
+def mnemonic_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading symbols shared by several instruments."""
+    return analytics.mnemonic_conflicts(_bars(spark, tables_dir))
+
+
+def instrument_trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market days inside an instrument's span without any of its bars."""
+    return analytics.instrument_trading_gaps(_bars(spark, tables_dir))
+
+
+def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trading day, bars that arrived in later files and how late."""
+    return analytics.late_arrival_summary(_bars(spark, tables_dir))
+
+
+def approx_distinct_instruments_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct instruments per day."""
+    return analytics.approx_distinct_instruments_per_day(_bars(spark, tables_dir))
+
+
+def approx_change_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of the opening changes per day."""
+    return analytics.approx_change_percentiles(daily_report(spark, tables_dir))
+
+
+def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and p95 of one-minute volume per instrument."""
+    return analytics.approx_volume_quantiles(_bars(spark, tables_dir))
+
+
+# --- the warehouse table ----------------------------------------------------
+
+
+def dedupe_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rows of the warehouse table."""
+    return history.dedupe_report_history(read_table(spark, tables_dir, "report_history"))
+
+
+def report_history_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instrument-days held with more than one different row."""
+    return history.report_history_conflicts(read_table(spark, tables_dir, "report_history"))
+
+
+def report_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows against a fresh recomputation from the bars."""
+    return history.report_restatement_diff(
+        read_table(spark, tables_dir, "report_history"), daily_report(spark, tables_dir)
+    )
+
+
+# --- sources ----------------------------------------------------------------
+
+LIST_PREFIX = "2024-02-1"
+WINDOW_DATES = [dt.date(2024, 2, 9) + dt.timedelta(days=i) for i in range(4)]
+
+
+def list_files(spark: SparkSession, tables_dir: str, prefix: str = LIST_PREFIX) -> DataFrame:
+    """Stored object keys starting with ``prefix``."""
+    return objects.list_files(read_table(spark, tables_dir, "bar_objects"), prefix)
+
+
+def object_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored object classified as bar file or something to skip."""
+    return objects.object_listing_audit(read_table(spark, tables_dir, "bar_objects"))
+
+
+def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered CSV lines parsed into typed bars by each file's header."""
+    return delivered_csv.scan_lines(read_table(spark, tables_dir, "raw_bar_lines"))
+
+
+def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files grouped by header layout."""
+    return delivered_csv.header_layouts(read_table(spark, tables_dir, "raw_bar_lines"))
+
+
+def raw_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines that cannot become a valid bar, with the reason."""
+    return delivered_csv.quarantine_lines(read_table(spark, tables_dir, "raw_bar_lines"))
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars with their stored schema."""
+    return bar_store.scan_parquet(spark, f"{tables_dir.rstrip('/')}/price_bars.parquet")
+
+
+def scan_date_window(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Bars of the files delivered on ``dates``."""
+    return bar_store.scan_date_window(_bars(spark, tables_dir), WINDOW_DATES if dates is None else dates)
+
+
+def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars and parsed delivered lines in one table, columns matched by name."""
+    return bar_store.union_by_name(_bars(spark, tables_dir), scan_csv(spark, tables_dir))
