@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from closingbell.operators import analytics, history
 from closingbell.operators import bars as bar_ops
 from closingbell.operators import report as rpt
+from closingbell.plans import daily_job
 from closingbell.plans import ledger as ledger_ops
+from closingbell.sinks import files as file_sinks
 from closingbell.sources import bar_store, delivered_csv, objects
-from closingbell.tables import read_table
+from closingbell.config import REPORT_SCHEMA, STORED_BAR_SCHEMA, SnapshotTarget
+from closingbell.tables import read_table, shared_work_dir
 
 # Configured run parameters of the daily job over the first quarter of 2024.
 FIRST_REPORT_DATE = dt.date(2024, 1, 3)
@@ -308,3 +311,69 @@ def scan_date_window(spark: SparkSession, tables_dir: str, dates: list[dt.date]
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bars and parsed delivered lines in one table, columns matched by name."""
     return bar_store.union_by_name(_bars(spark, tables_dir), scan_csv(spark, tables_dir))
+
+
+# --- recomputation ----------------------------------------------------------
+
+BACKFILL_FROM = dt.date(2024, 2, 1)
+BACKFILL_TO = dt.date(2024, 2, 29)
+LOOKBACK_FIRST_DATE = dt.date(2024, 2, 5)
+LOOKBACK_DAYS = 3
+
+
+def backfill_date_range(
+    spark: SparkSession, tables_dir: str, date_from: dt.date = BACKFILL_FROM, date_to: dt.date = BACKFILL_TO
+) -> DataFrame:
+    """The daily report recomputed for an explicit range of days, ignoring the ledger."""
+    return daily_job.backfill_report(_bars(spark, tables_dir), date_from, date_to, lookback_days=1)
+
+
+def report_with_lookback(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: dt.date = LOOKBACK_FIRST_DATE,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """The daily report reading ``lookback_days`` calendar days before ``first_date``."""
+    return daily_job.report_with_lookback(_bars(spark, tables_dir), first_date, lookback_days)
+
+
+# --- writing ----------------------------------------------------------------
+
+SNAPSHOT_RUN_TIME = dt.datetime(2024, 3, 28, 18, 0, 0)
+
+
+def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all bars as a CSV folder and return what reads back."""
+    target = shared_work_dir(spark, "write-csv")
+    file_sinks.write_csv(_bars(spark, tables_dir), target)
+    return file_sinks.read_csv(spark, target, STORED_BAR_SCHEMA)
+
+
+def write_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all bars as a Parquet folder and return what reads back."""
+    target = shared_work_dir(spark, "write-parquet")
+    file_sinks.write_parquet(_bars(spark, tables_dir), target)
+    return spark.read.parquet(target)
+
+
+def write_table(spark: SparkSession, tables_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Write the warehouse table in ``file_format``; one row: written, rows read back."""
+    source = read_table(spark, tables_dir, "report_history")
+    target = shared_work_dir(spark, f"write-table-{file_format}")
+    written = file_sinks.write_table(source, target, file_format)
+    n_rows = file_sinks.read_table_folder(spark, target, file_format, source.schema).count() if written else 0
+    return spark.createDataFrame([(written, n_rows)], "written boolean, n_rows bigint")
+
+
+def write_run_snapshot(
+    spark: SparkSession, tables_dir: str, run_time: dt.datetime = SNAPSHOT_RUN_TIME
+) -> DataFrame:
+    """Write the daily report to a snapshot named by the run time; return what reads back."""
+    root = shared_work_dir(spark, "snapshots")
+    target = SnapshotTarget()
+    report = daily_report(spark, tables_dir)
+    path = file_sinks.write_run_snapshot(report, root, target, run_time)
+    if path is None:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return file_sinks.read_table_folder(spark, path, target.file_format, REPORT_SCHEMA)
