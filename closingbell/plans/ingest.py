@@ -28,8 +28,15 @@ from closingbell.sources.bar_store import SCANNED_BAR_SCHEMA
 from closingbell.sources.delivered_csv import split_for_ingest
 from closingbell.sources.objects import readable_bar_files
 
-QUARANTINE_SCHEMA = T.StructType.fromDDL("object_key string, line_no int, line string, reason string")
-INGESTED_SCHEMA = T.StructType.fromDDL("object_key string")
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("object_key", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+INGESTED_SCHEMA = T.StructType([T.StructField("object_key", T.StringType())])
 
 
 @dataclass(frozen=True)
