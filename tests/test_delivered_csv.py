@@ -126,3 +126,25 @@ def test_read_delivered_files(spark, scratch):
     day = dt.date(2024, 1, 2)
     assert got == [("X1", 1.25, day), ("X2", 2.0, day), ("X3", None, day)]
     assert read_delivery_window(spark, scratch, ["2023-01-01"]).count() == 0
+
+
+def test_split_read_matches_whole_file_read(spark, scratch):
+    from closingbell.sources.delivered_csv import read_delivered_lines
+
+    body = "".join(f"X{i},2024-01-02,{i}.5\n" for i in range(1, 400))
+    with open(os.path.join(scratch, "big.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ISIN,Date,StartPrice\n" + body + "\nX0,2024-01-02,1\n")
+    with open(os.path.join(scratch, "small.csv"), "w", encoding="utf-8") as fh:
+        fh.write("StartPrice;ISIN\r\n7;Y\r\n")
+    cols = ["object_key", "line_no", "line", "header"]
+    whole = read_delivered_lines(spark, scratch, root=scratch).select(*cols)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        split = read_delivered_lines(spark, scratch, root=scratch, whole_file_max_bytes=0).select(*cols)
+        got = sorted(tuple(r) for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(tuple(r) for r in whole.collect())
+    assert len(got) == 404
+    assert {r[0] for r in got} == {"big.csv", "small.csv"}
