@@ -377,3 +377,16 @@ def write_run_snapshot(
     if path is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
     return file_sinks.read_table_folder(spark, path, target.file_format, REPORT_SCHEMA)
+
+
+# --- further market analytics -----------------------------------------------
+
+
+def close_to_close_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close-to-close percent change per instrument and day, from the first report date."""
+    return analytics.close_to_close_change(rpt.daily_values(_bars(spark, tables_dir)), FIRST_REPORT_DATE)
+
+
+def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instrument-days trading over three times their trailing 20-day median volume."""
+    return analytics.volume_anomalies(rpt.daily_values(_bars(spark, tables_dir)), FIRST_REPORT_DATE)

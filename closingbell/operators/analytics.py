@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closingbell.config import ReportColumns, SourceColumns
-from closingbell.functions.dates import key_date, week_start
+from closingbell.functions.dates import as_date_literal, key_date, week_start
+from closingbell.functions.numeric import percent_change
 from closingbell.operators.report import (
     complete_bars,
     complete_condition,
@@ -230,3 +231,66 @@ def weekly_rollup_from_bars(bars: DataFrame) -> DataFrame:
     """Weekly rollup straight from bars, over all days."""
     return weekly_rollup(daily_values(bars))
 
+
+
+def close_to_close_change(daily: DataFrame, first_date, report: ReportColumns = REPORT) -> DataFrame:
+    """Percent change of each day's closing price against the previous observed day's close.
+
+    The published ``change_prev_closing_percent`` compares openings; this is
+    the close-to-close figure its name suggests. Built from unrounded daily
+    values, rounded like the report, null on an instrument's first day and
+    when the previous close is 0.
+    """
+    w = Window.partitionBy("ISIN").orderBy("Date")
+    prev = F.lag(report.closing_price, 1).over(w)
+    out = daily.select(
+        "ISIN",
+        "Date",
+        F.col(report.closing_price),
+        prev.alias("previous_closing_price"),
+    ).withColumn(
+        "close_change_percent",
+        percent_change(F.col(report.closing_price), F.col("previous_closing_price")),
+    )
+    return round_numeric(out).where(F.col("Date") >= as_date_literal(first_date))
+
+
+def volume_anomalies(
+    daily: DataFrame,
+    first_date,
+    lookback: int = 20,
+    min_history: int = 5,
+    factor: float = 3.0,
+    report: ReportColumns = REPORT,
+) -> DataFrame:
+    """Instrument-days whose volume exceeds ``factor`` times the trailing median.
+
+    The median runs over the instrument's previous ``lookback`` observed
+    days (at least ``min_history`` of them). The window is partitioned by
+    instrument over one row per day, so its size is bounded by the calendar.
+    """
+    w = Window.partitionBy("ISIN").orderBy("Date").rowsBetween(-lookback, -1)
+    vol = F.col(report.traded_volume)
+    # The frame holds at most ``lookback`` values, so collecting it is bounded.
+    history = F.sort_array(F.collect_list(vol).over(w))
+    n = F.size("_history")
+    middle = F.element_at("_history", ((n + 1) / 2).cast("int")).cast(T.DoubleType())
+    upper = F.element_at("_history", (n / 2 + 1).cast("int")).cast(T.DoubleType())
+    median = F.when(n % 2 == 1, middle).otherwise((middle + upper) / 2)
+    scored = (
+        daily.select("ISIN", "Date", vol, history.alias("_history"))
+        .where(F.size("_history") > 0)
+        .select("ISIN", "Date", vol, median.alias("trailing_median"), n.alias("history_days"))
+    )
+    return scored.where(
+        (F.col("history_days") >= min_history)
+        & (F.col("trailing_median") > 0)
+        & (vol > F.lit(factor) * F.col("trailing_median"))
+        & (F.col("Date") >= as_date_literal(first_date))
+    ).select(
+        "ISIN",
+        "Date",
+        vol,
+        F.col("trailing_median").cast(T.DoubleType()),
+        (vol / F.col("trailing_median")).alias("ratio"),
+    )
