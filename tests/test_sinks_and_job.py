@@ -133,3 +133,18 @@ def test_report_does_not_depend_on_partitioning(spark, sf001):
     a = rpt.daily_report(bars, "2024-01-03")
     b = rpt.daily_report(bars.repartition(13, F.rand(seed=7)).sortWithinPartitions(F.rand(seed=3)), "2024-01-03")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_command_line_runs_the_job(spark, scratch):
+    from closingbell import cli
+
+    store = os.path.join(scratch, "store")
+    write_delivery(store, D(2024, 1, 2), "bars.csv", HEADER + "X,M,2024-01-02,09:00,10,1,1,1,100\n")
+    ledger = os.path.join(scratch, "ledger")
+    cli.main(
+        [
+            "--start-date", "2024-01-02", "--today", "2024-01-02",
+            "--bar-store", store, "--ledger", ledger, "--warehouse", os.path.join(scratch, "wh"),
+        ]
+    )
+    assert [r.source_date for r in L.read_ledger(spark, ledger).collect()] == ["2024-01-02"]
