@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closingbell.operators import analytics, history
 from closingbell.operators import bars as bar_ops
@@ -143,6 +144,17 @@ def dates_to_record(
     return ledger_ops.dates_to_record(pending_window(spark, tables_dir, start, today))
 
 
+def date_spine(spark: SparkSession, tables_dir: str, start: dt.date = JOB_START_DATE) -> DataFrame:
+    """Every calendar day from the day before the start date to the latest trading day of the bars."""
+    latest = _bars(spark, tables_dir).agg(F.max("Date").alias("end"))
+    return ledger_ops.date_spine(spark, start, latest)
+
+
+def date_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows with their dates parsed, shifted and formatted again."""
+    return ledger_ops.ledger_dates_explained(_ledger(spark, tables_dir))
+
+
 def parse_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows with a parsed date and processing timestamp."""
     return ledger_ops.parse_ledger(_ledger(spark, tables_dir))

@@ -42,8 +42,6 @@ from closingbell.functions.dates import (
     parse_processing_stamp,
 )
 
-WINDOW_SCHEMA = "first_date date, read_dates array<date>"
-
 
 def ledger_columns_valid(columns: list[str]) -> bool:
     """True when the names are exactly source_date and datetime_of_processing, any order."""
@@ -227,3 +225,32 @@ def stale_ledger_dates(ledger: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy(LEDGER_DATE_COL, "processed_at")
         .agg(F.count(F.lit(1)).alias("late_bars"))
     )
+
+
+def date_spine(spark: SparkSession, start: dt.date, end: DataFrame, lookback_days: int = 1) -> DataFrame:
+    """Every calendar day from ``lookback_days`` before ``start`` to the date in ``end``.
+
+    ``end`` is a one-row DataFrame with a DATE column ``end``; nothing is
+    generated when that date is before the first day or null.
+    """
+    first = F.date_sub(as_date_literal(start), lookback_days)
+    return end.select(F.explode(day_sequence(first, F.col("end"))).alias(LEDGER_DATE_COL))
+
+
+def ledger_dates_explained(ledger: DataFrame) -> DataFrame:
+    """Date handling on ledger rows: parsed day, its neighbours, and both texts re-formatted.
+
+    source_date parsed as a DATE, the calendar days before and after it, the
+    day as ``yyyy-MM-dd`` text again, the processing stamp parsed, and that
+    stamp formatted as ``yyyy-MM-dd HH:mm:ss``.
+    """
+    day = parse_iso_date(F.col(LEDGER_DATE_COL))
+    stamp = parse_processing_stamp(F.col(LEDGER_STAMP_COL))
+    return ledger.select(
+        day.alias(LEDGER_DATE_COL),
+        F.date_sub(day, 1).alias("day_before"),
+        F.date_add(day, 1).alias("day_after"),
+        F.date_format(day, LEDGER_DATE_FORMAT).alias("source_date_text"),
+        stamp.alias("processed_at"),
+        F.date_format(stamp, LEDGER_STAMP_FORMAT).alias("processed_at_text"),
+    )
