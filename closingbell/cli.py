@@ -28,6 +28,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--today", type=dt.date.fromisoformat, default=dt.date.today(), help="run date (default: today)")
     p.add_argument("--bar-store", required=True, help="root of the delivered CSV files")
     p.add_argument("--store-layout", choices=["prefix", "hive"], default="prefix")
+    p.add_argument("--store-encoding", default="UTF-8", help="character set of the delivered files")
     p.add_argument("--ledger", required=True, help="CSV ledger folder")
     p.add_argument("--warehouse", required=True, help="Date-partitioned warehouse table folder")
     p.add_argument("--warehouse-format", default="parquet")
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
         warehouse=args.warehouse,
         snapshots=args.snapshots,
         store_layout=args.store_layout,
+        store_encoding=args.store_encoding,
         warehouse_format=args.warehouse_format,
     )
     result = run_daily_job(spark, config, locations, args.today, dt.datetime.now(), args.publish_mode)

@@ -148,3 +148,15 @@ def test_split_read_matches_whole_file_read(spark, scratch):
     assert got == sorted(tuple(r) for r in whole.collect())
     assert len(got) == 404
     assert {r[0] for r in got} == {"big.csv", "small.csv"}
+
+
+def test_latin1_delivery(spark, scratch):
+    from closingbell.sources.bar_store import read_delivery_window
+
+    folder = os.path.join(scratch, "2024-01-02")
+    os.makedirs(folder)
+    # Made-up delivery written in Latin-1.
+    with open(os.path.join(folder, "f.csv"), "w", encoding="latin-1") as fh:
+        fh.write("ISIN;SecurityDesc;StartPrice\nX1;GRÜNHAL ß;1.5\n")
+    bars = read_delivery_window(spark, scratch, ["2024-01-02"], encoding="ISO-8859-1")
+    assert [(r.ISIN, r.SecurityDesc, r.StartPrice) for r in bars.collect()] == [("X1", "GRÜNHAL ß", 1.5)]
