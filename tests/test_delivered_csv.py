@@ -160,3 +160,16 @@ def test_latin1_delivery(spark, scratch):
         fh.write("ISIN;SecurityDesc;StartPrice\nX1;GRÜNHAL ß;1.5\n")
     bars = read_delivery_window(spark, scratch, ["2024-01-02"], encoding="ISO-8859-1")
     assert [(r.ISIN, r.SecurityDesc, r.StartPrice) for r in bars.collect()] == [("X1", "GRÜNHAL ß", 1.5)]
+
+
+def test_union_by_name_keeps_both_inputs_whole(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    scanned, _ = brute_force(tables)
+    bars = spark.read.parquet(os.path.join(tables, "price_bars.parquet"))
+    out = jobs.union_by_name(spark, tables)
+    assert out.columns[:16] == bars.columns
+    assert out.columns[16:] == ["object_key", "line_no"]
+    assert out.count() == bars.count() + len(scanned)
+    stored = out.where("object_key IS NULL").drop("object_key", "line_no")
+    assert stored.exceptAll(bars).count() == 0 and bars.exceptAll(stored).count() == 0
+    assert out.where("source_key IS NULL AND delivered_at IS NULL").count() == len(scanned)
