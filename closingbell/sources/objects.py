@@ -28,7 +28,8 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
 
     Uses the binary-file source with only path, length and modification time
     selected, so no file content is read and the listing runs in parallel.
-    Spark's file index does not list names starting with '_' or '.'.
+    Spark's file index does not list names starting with '_' or '.', nor
+    zero-byte files; a listing exported from the object store keeps them.
     """
     files = (
         spark.read.format("binaryFile")

@@ -173,3 +173,22 @@ def test_union_by_name_keeps_both_inputs_whole(spark, data_root):
     stored = out.where("object_key IS NULL").drop("object_key", "line_no")
     assert stored.exceptAll(bars).count() == 0 and bars.exceptAll(stored).count() == 0
     assert out.where("source_key IS NULL AND delivered_at IS NULL").count() == len(scanned)
+
+
+def test_list_store_and_audit_a_real_folder(spark, scratch):
+    from closingbell.sources.objects import list_files, list_store, object_listing_audit
+
+    for name, text in [("2024-01-02/a.csv", "h\n1\n"), ("2024-01-02/b.csv.gz", "x"), ("2024-01-03/empty.csv", "")]:
+        os.makedirs(os.path.join(scratch, os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    listing = list_store(spark, scratch)
+    assert sorted(r.object_key for r in list_files(listing, "2024-01-02").collect()) == [
+        "2024-01-02/a.csv",
+        "2024-01-02/b.csv.gz",
+    ]
+    audit = {r.object_key: (r.category, r.delivery_date) for r in object_listing_audit(listing).collect()}
+    assert audit["2024-01-02/a.csv"] == ("csv", dt.date(2024, 1, 2))
+    assert audit["2024-01-02/b.csv.gz"][0] == "not_csv"
+    # Spark's file index leaves zero-byte files out of the listing.
+    assert "2024-01-03/empty.csv" not in audit
