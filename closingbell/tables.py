@@ -19,6 +19,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def checkpoint_base(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else SparkContext's checkpoint dir."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base
+    return spark.sparkContext.getCheckpointDir()
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the cluster's shared checkpoint folder.
 
@@ -27,19 +35,21 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     cluster names storage every executor can reach. The folder name is new
     on every call, so runs never collide and nothing is deleted.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = checkpoint_base(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return f"{base.rstrip('/')}/closingbell/{purpose}-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use ``spark.checkpoint.dir`` and return it."""
+    """Make ``DataFrame.checkpoint`` write under the shared checkpoint folder; return it."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    spark.sparkContext.setCheckpointDir(base)
     return base
 
 
