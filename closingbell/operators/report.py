@@ -20,7 +20,9 @@ Physical plan: scan with column pruning, partial aggregate per task, one
 shuffle on (instrument, day), final aggregate, one small shuffle of the daily
 rows on instrument for the ``lag`` window, then the date filter.
 Open and close are fused into the one aggregate as min/max over the struct
-(Time, StartPrice), so bars are never sorted per day.
+(Time, StartPrice) rather than computed by windows; Spark runs that aggregate
+sort-based within each task, since a struct ordering key cannot live in its
+hash map.
 """
 
 from __future__ import annotations
