@@ -98,3 +98,62 @@ def test_line_splitting_matches_the_csv_module(spark, records, delimiter):
     df = spark.createDataFrame([(line,) for line, _ in lines], "line string")
     got = [r.f for r in df.select(line_fields(F.col("line"), F.lit(delimiter)).alias("f")).collect()]
     assert got == [list(fields) for _, fields in lines]
+
+
+ledger_day = st.integers(min_value=0, max_value=20).map(lambda i: dt.date(2024, 3, 1) + dt.timedelta(days=i))
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.one_of(st.none(), st.lists(ledger_day, max_size=15)), ledger_day, ledger_day)
+def test_pending_window_matches_a_python_model(spark, ledger_days, start, today):
+    from closingbell.plans import ledger as L
+
+    ledger = None
+    if ledger_days is not None:
+        ledger = spark.createDataFrame(
+            [(d.isoformat(), "2024-03-01 00:00:00") for d in ledger_days],
+            "source_date string, datetime_of_processing string",
+        )
+    first, read = L.pending_window(spark, ledger, start, today).first()
+    recorded = sorted(r.source_date for r in L.dates_to_record(L.pending_window(spark, ledger, start, today)).collect())
+
+    def days(a, b):
+        return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
+
+    if ledger_days is None:
+        want_first, want_read = start, days(start - dt.timedelta(days=1), today)
+    else:
+        missing = [d for d in days(start, today) if d not in set(ledger_days)]
+        if missing:
+            want_first, want_read = missing[0], days(missing[0] - dt.timedelta(days=1), today)
+        else:
+            want_first, want_read = dt.date(2200, 1, 1), []
+    assert (first, list(read)) == (want_first, want_read)
+    assert recorded == [d for d in want_read if d >= want_first]
+
+
+number_text = st.one_of(
+    st.from_regex(r"\A[ +-]?[0-9]{0,4}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,2})?\Z"),
+    st.sampled_from(["1d", "Infinity", "NaN", "12,5", " 7 ", "0x10", "", "."]),
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(number_text, min_size=1, max_size=20))
+def test_typed_numbers_match_python(spark, texts):
+    import re
+
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from closingbell.functions.csv_fields import typed
+
+    dec = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
+    integer = re.compile(r"^\s*[+-]?\d+\s*$")
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        typed(F.col("t"), T.DoubleType()).alias("d"), typed(F.col("t"), T.LongType()).alias("i")
+    ).collect()
+    for t, r in zip(texts, got):
+        assert r.d == (float(t) if dec.match(t) else None)
+        assert r.i == (int(t) if integer.match(t) else None)
