@@ -173,6 +173,11 @@ def ledger_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.ledger_duplicates(_ledger(spark, tables_dir))
 
 
+def ledger_repair_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days to report again after late bars, with the instruments affected."""
+    return ledger_ops.ledger_repair_plan(_ledger(spark, tables_dir), _bars(spark, tables_dir))
+
+
 def stale_ledger_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed dates that later received bars."""
     return ledger_ops.stale_ledger_dates(_ledger(spark, tables_dir), _bars(spark, tables_dir))

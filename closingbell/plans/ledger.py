@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -41,6 +41,7 @@ from closingbell.functions.dates import (
     parse_iso_date,
     parse_processing_stamp,
 )
+from closingbell.operators.report import complete_bars
 
 
 def ledger_columns_valid(columns: list[str]) -> bool:
@@ -254,3 +255,46 @@ def ledger_dates_explained(ledger: DataFrame) -> DataFrame:
         stamp.alias("processed_at"),
         F.date_format(stamp, LEDGER_STAMP_FORMAT).alias("processed_at_text"),
     )
+
+
+def ledger_repair_plan(ledger: DataFrame, bars: DataFrame) -> DataFrame:
+    """Days to report again because bars arrived after the day was processed.
+
+    A late bar is a complete bar of a processed day D delivered after D's
+    earliest processing stamp. Rerunning D fixes D's rows; the next observed
+    day of each affected instrument must be rerun too, since its change
+    compares with D's opening. One row per day to rerun with the number of
+    instruments that had late bars that day and the number whose change
+    depends on a late day before it. The next day comes from a ``lead`` over
+    each instrument's own trading days (one row per day), so no window spans
+    instruments.
+    """
+    processed = (
+        parse_ledger(ledger)
+        .where(F.col(LEDGER_DATE_COL).isNotNull())
+        .groupBy(LEDGER_DATE_COL)
+        .agg(F.min("processed_at").alias("processed_at"))
+    )
+    good = complete_bars(bars).select("ISIN", "Date", "delivered_at")
+    # One row per processed calendar day: bounded, safe to broadcast.
+    late = (
+        good.join(F.broadcast(processed.withColumnRenamed(LEDGER_DATE_COL, "Date")), "Date")
+        .where(F.col("delivered_at") > F.col("processed_at"))
+        .select("ISIN", "Date")
+        .distinct()
+    )
+    days = good.select("ISIN", "Date").distinct()
+    following = days.withColumn("_next", F.lead("Date").over(Window.partitionBy("ISIN").orderBy("Date")))
+    dependent = (
+        late.join(following, ["ISIN", "Date"])
+        .where(F.col("_next").isNotNull())
+        .select("ISIN", F.col("_next").alias("Date"))
+    )
+    flagged = late.withColumn("_late", F.lit(1)).unionByName(dependent.withColumn("_late", F.lit(0)))
+    return (
+        flagged.groupBy(F.col("Date").alias(LEDGER_DATE_COL))
+        .agg(
+            F.countDistinct(F.when(F.col("_late") == 1, F.col("ISIN"))).alias("late_instruments"),
+            F.countDistinct(F.when(F.col("_late") == 0, F.col("ISIN"))).alias("dependent_instruments"),
+        )
+    )
