@@ -290,11 +290,14 @@ def ledger_repair_plan(ledger: DataFrame, bars: DataFrame) -> DataFrame:
         .where(F.col("_next").isNotNull())
         .select("ISIN", F.col("_next").alias("Date"))
     )
-    flagged = late.withColumn("_late", F.lit(1)).unionByName(dependent.withColumn("_late", F.lit(0)))
-    return (
-        flagged.groupBy(F.col("Date").alias(LEDGER_DATE_COL))
-        .agg(
-            F.countDistinct(F.when(F.col("_late") == 1, F.col("ISIN"))).alias("late_instruments"),
-            F.countDistinct(F.when(F.col("_late") == 0, F.col("ISIN"))).alias("dependent_instruments"),
-        )
+    # Distinct (instrument, day, kind) rows first, so plain sums count
+    # distinct instruments without a multi-distinct aggregate.
+    flagged = (
+        late.withColumn("_late", F.lit(1))
+        .unionByName(dependent.withColumn("_late", F.lit(0)))
+        .distinct()
+    )
+    return flagged.groupBy(F.col("Date").alias(LEDGER_DATE_COL)).agg(
+        F.sum("_late").cast("bigint").alias("late_instruments"),
+        F.sum(F.lit(1) - F.col("_late")).cast("bigint").alias("dependent_instruments"),
     )
