@@ -157,3 +157,52 @@ def test_typed_numbers_match_python(spark, texts):
     for t, r in zip(texts, got):
         assert r.d == (float(t) if dec.match(t) else None)
         assert r.i == (int(t) if integer.match(t) else None)
+
+
+report_row = st.tuples(
+    st.sampled_from(["A", "B"]),
+    st.sampled_from(DAYS[:3]),
+    st.sampled_from([1.0, 2.5]),
+    st.just(1.0),
+    st.just(1.0),
+    st.just(1.0),
+    st.integers(min_value=0, max_value=3),
+    st.sampled_from([None, 0.5, float("nan"), float("inf")]),
+)
+
+
+def _key_of(rows):
+    def norm(v):
+        return "nan" if isinstance(v, float) and math.isnan(v) else v
+
+    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(report_row, max_size=8), st.lists(report_row, min_size=1, max_size=5))
+def test_warehouse_upsert_and_replace_match_a_python_model(spark, scratch, old, new):
+    import os
+    import uuid
+
+    from closingbell.config import REPORT_SCHEMA
+    from closingbell.sinks.warehouse import WarehouseTable
+
+    def table(rows):
+        t = WarehouseTable(spark, os.path.join(scratch, uuid.uuid4().hex))
+        t.append(spark.createDataFrame(rows, REPORT_SCHEMA))
+        return t
+
+    new_df = spark.createDataFrame(new, REPORT_SCHEMA)
+    new_keys = {(r[0], r[1]) for r in new}
+    new_days = {r[1] for r in new}
+    distinct_new = list({tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r): r for r in new}.values())
+
+    upserted = table(old)
+    upserted.upsert(new_df)
+    want = [r for r in old if (r[0], r[1]) not in new_keys] + distinct_new
+    assert _key_of(tuple(r) for r in upserted.read().collect()) == _key_of(want)
+
+    replaced = table(old)
+    replaced.replace_dates(new_df)
+    want = [r for r in old if r[1] not in new_days] + list(new)
+    assert _key_of(tuple(r) for r in replaced.read().collect()) == _key_of(want)
