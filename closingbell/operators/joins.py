@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may hold to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Rows a side may hold to be broadcast to every task. The sides checked here
+# (file keys, per-split line counts with their header) are a few hundred
+# bytes per row, so this bound keeps a broadcast to tens of megabytes.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
