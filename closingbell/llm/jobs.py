@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm.bpe import Vocabulary, encode_documents
+from closingbell.llm.chat_format import format_conversations, read_loss_text, read_turns
+from closingbell.llm.language_id import identify_languages, learn_profiles
+from closingbell.llm.license_scan import scan_licenses
+from closingbell.llm.quality_model import learn_quality, score_quality
+from closingbell.llm.quality_rules import judge_quality
 from closingbell.llm.repeated_passages import cut_repeated_passages
 from closingbell.llm.simhash import near_duplicates
+from closingbell.llm.source_mix import mix_sources
+from closingbell.llm.vector_search import top_inner_products
 from closingbell.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -48,3 +55,73 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     cut = cut_repeated_passages(read_table(spark, tables_dir, "documents"), ["doc_id"])
     words = F.trim(F.regexp_replace("text", SPACE, " "))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(words).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, beside its source's target."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc.doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether the rules keep it."""
+    judged = judge_quality(read_table(spark, tables_dir, "documents"))
+    return judged.withColumnRenamed("id", "doc_id").drop("doc", "text")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format a table of whole messages and describe the result as it reads back.
+
+    ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``; each
+    row is a log entry that opens a finished message.
+    """
+    events = conversations.select("conv_id", "turn", F.col("turn").alias("seq"), F.lit("open").alias("kind"), "role", "text")
+    formatted = format_conversations(events).select(
+        "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), read_loss_text(F.col("segments")).alias("loss")
+    )
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn, F.lit("\n"))), "")
+    return formatted.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(lines).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        _sha256(F.col("loss")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def _fold(parts: int) -> Column:
+    """Which of ``parts`` folds a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, predicted from its text; a quarter of them is held out of learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    found = identify_languages(docs, learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score of every document, learned from labels; a third of these is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    model = learn_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others, by integer inner product."""
+    component = "floor(1024 * cast(x as double))"
+    finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    rows = read_table(spark, tables_dir, "embeddings").where(finite)
+    vectors = rows.select("vec_id", F.expr(f"transform(embedding, x -> {component})").alias("vector"))
+    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document announces."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
