@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closingbell.config import LEDGER_DATE_FORMAT, LEDGER_STAMP_FORMAT
+from closingbell.config import LEDGER_DATE_FORMAT
 
 
 def as_date_literal(value: dt.date | str) -> Column:
@@ -43,13 +43,8 @@ def parse_processing_stamp(col: Column) -> Column:
     anything else is null. Surrounding spaces are ignored.
     """
     text = F.trim(col)
-    full = F.try_to_timestamp(text, F.lit(LEDGER_STAMP_FORMAT))
-    bare = F.try_to_timestamp(text, F.lit(LEDGER_DATE_FORMAT))
-    return (
-        F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), full)
-        .when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), bare)
-        .cast("timestamp_ntz")
-    )
+    known = text.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
+    return F.when(known, text.try_cast("timestamp_ntz"))  # never passes through the session's time zone
 
 
 def key_date(key: Column) -> Column:

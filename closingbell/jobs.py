@@ -21,6 +21,7 @@ from closingbell.operators import report as rpt
 from closingbell.plans import daily_job
 from closingbell.plans import ledger as ledger_ops
 from closingbell.sinks import files as file_sinks
+from closingbell.sinks.warehouse import WarehouseTable
 from closingbell.sources import bar_store, delivered_csv, objects
 from closingbell.config import REPORT_SCHEMA, STORED_BAR_SCHEMA, SnapshotTarget
 from closingbell.tables import read_table, shared_work_dir
@@ -187,8 +188,14 @@ def stale_ledger_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every bar with the first validation rule it breaks (null when clean)."""
-    return bar_ops.with_rejection_reason(_bars(spark, tables_dir))
+    """Write good bars to a clean table and the others, with the first rule they break, to a quarantine; both as read back."""
+    folder = shared_work_dir(spark, "bar-validation")
+    good, rejected = bar_ops.split_valid(_bars(spark, tables_dir))
+    good.write.parquet(f"{folder}/bars")
+    rejected.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/bars").unionByName(
+        spark.read.parquet(f"{folder}/quarantine"), allowMissingColumns=True
+    )
 
 
 def drop_exact_duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,8 +275,11 @@ def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct rows of the warehouse table."""
-    return history.dedupe_report_history(read_table(spark, tables_dir, "report_history"))
+    """Rewrite a copy of the warehouse table without its exact repeat rows; the table afterwards."""
+    table = WarehouseTable(spark, shared_work_dir(spark, "report-history"))
+    table.append(read_table(spark, tables_dir, "report_history"))
+    table.rewrite_without_repeats()
+    return table.read()
 
 
 def report_history_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,8 +311,10 @@ def object_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered CSV lines parsed into typed bars by each file's header."""
-    return delivered_csv.scan_lines(read_table(spark, tables_dir, "raw_bar_lines"))
+    """Delivered CSV lines parsed into typed bars by each file's header; rejected lines are written out."""
+    bars, rejected = delivered_csv.split_lines(read_table(spark, tables_dir, "raw_bar_lines"))
+    rejected.write.parquet(shared_work_dir(spark, "rejected-lines"))
+    return bars
 
 
 def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,8 +323,12 @@ def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered lines that cannot become a valid bar, with the reason."""
-    return delivered_csv.quarantine_lines(read_table(spark, tables_dir, "raw_bar_lines"))
+    """Write good lines as typed bars and the others, with their reason, to a quarantine; the latter as read back."""
+    folder = shared_work_dir(spark, "raw-csv")
+    clean, quarantined = delivered_csv.split_for_ingest(read_table(spark, tables_dir, "raw_bar_lines"))
+    clean.write.parquet(f"{folder}/bars")
+    quarantined.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from closingbell.operators.joins import broadcast_if_small
 from closingbell.sources.bar_store import SCANNED_BAR_SCHEMA
 from closingbell.sources.delivered_csv import split_for_ingest
 from closingbell.sources.objects import readable_bar_files
@@ -81,9 +80,7 @@ def ingested_keys(spark: SparkSession, loc: IngestLocations) -> DataFrame:
 
 
 def _committed(spark: SparkSession, loc: IngestLocations, path: str, schema: T.StructType) -> DataFrame:
-    # One row per run: bounded by the number of runs, safe to broadcast.
-    runs = F.broadcast(committed_runs(spark, loc))
-    return _read_runs(spark, path, schema).join(runs, "run", "left_semi").drop("run")
+    return _read_runs(spark, path, schema).join(committed_runs(spark, loc), "run", "left_semi").drop("run")
 
 
 def ingested_bars(spark: SparkSession, loc: IngestLocations) -> DataFrame:
@@ -112,7 +109,7 @@ def ingest_new_files(
     run = uuid.uuid4().hex
     files = readable_bar_files(listing).select("object_key")
     new_files = files.join(ingested_keys(spark, loc), "object_key", "left_anti")
-    new_lines = lines.join(broadcast_if_small(new_files), "object_key", "left_semi")
+    new_lines = lines.join(new_files, "object_key", "left_semi")
     clean, quarantined = split_for_ingest(new_lines)
     clean.write.mode("overwrite").parquet(f"{loc.bars}/run={run}")
     quarantined.write.mode("overwrite").parquet(f"{loc.quarantine}/run={run}")

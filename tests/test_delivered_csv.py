@@ -2,14 +2,19 @@
 
 import csv
 import datetime as dt
+import gzip
+import io
 import os
+import random
 import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from closingbell import jobs
 from closingbell.config import BAR_SCHEMA, NULL_TOKENS
+from closingbell.functions import csv_fields
 from closingbell.sources import delivered_csv
 from tests.helpers import assert_same_rows
 
@@ -128,26 +133,67 @@ def test_read_delivered_files(spark, scratch):
     assert read_delivery_window(spark, scratch, ["2023-01-01"]).count() == 0
 
 
-def test_split_read_matches_whole_file_read(spark, scratch):
+def test_lines_are_numbered_across_splits(spark, scratch):
     from closingbell.sources.delivered_csv import read_delivered_lines
 
-    body = "".join(f"X{i},2024-01-02,{i}.5\n" for i in range(1, 400))
+    body = [f"X{i},2024-01-02,{i}.5" for i in range(1, 400)]
     with open(os.path.join(scratch, "big.csv"), "w", encoding="utf-8") as fh:
-        fh.write("ISIN,Date,StartPrice\n" + body + "\nX0,2024-01-02,1\n")
-    with open(os.path.join(scratch, "small.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(["ISIN,Date,StartPrice", *body, "", "X0,2024-01-02,1"]) + "\n")
+    with open(os.path.join(scratch, "small.csv"), "w", encoding="utf-8", newline="") as fh:
         fh.write("StartPrice;ISIN\r\n7;Y\r\n")
-    cols = ["object_key", "line_no", "line", "header"]
-    whole = read_delivered_lines(spark, scratch, root=scratch).select(*cols)
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        split = read_delivered_lines(spark, scratch, root=scratch, whole_file_max_bytes=0).select(*cols)
-        got = sorted(tuple(r) for r in split.collect())
+        lines = read_delivered_lines(spark, scratch, root=scratch)
+        got = sorted((r.object_key, r.line_no, r.line, r.header) for r in lines.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    assert got == sorted(tuple(r) for r in whole.collect())
-    assert len(got) == 404
-    assert {r[0] for r in got} == {"big.csv", "small.csv"}
+    big = enumerate(["ISIN,Date,StartPrice", *body, "", "X0,2024-01-02,1"], 1)
+    small = enumerate(["StartPrice;ISIN", "7;Y"], 1)
+    assert got == [("big.csv", n, line, "ISIN,Date,StartPrice") for n, line in big] + [
+        ("small.csv", n, line, "StartPrice;ISIN") for n, line in small
+    ]
+
+
+def test_window_reads_csv_files_only_at_any_depth(spark, scratch):
+    from closingbell.sources.bar_store import split_delivery_window
+
+    # Made-up deliveries: an archive beside its file, a nested file, a lone carriage return, an over-long line.
+    files = {
+        "2024-01-02/a.csv": "ISIN,SecurityDesc\nX1,one\rtwo\nX2,b,c\n",
+        "2024-01-02/deep/er/b.csv": "SecurityDesc,ISIN\nnested,X3\n",
+        "2024-01-02/_tmp_c.csv": "ISIN\nX4\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    with gzip.open(os.path.join(scratch, "2024-01-02/a.csv.gz"), "wt") as fh:
+        fh.write(files["2024-01-02/a.csv"])
+    bars, rejected = split_delivery_window(spark, scratch, ["2024-01-02"])
+    assert sorted((r.ISIN, r.SecurityDesc) for r in bars.collect()) == [("X1", "one\rtwo"), ("X3", "nested")]
+    assert [(r.line_no, r.line, r.reason) for r in rejected.collect()] == [(3, "X2,b,c", "field_count")]
+
+
+def test_truncated_lines_split_like_the_csv_module(spark):
+    rnd = random.Random(8)
+    cut = []
+    for _ in range(400):
+        text = io.StringIO()
+        csv.writer(text, lineterminator="").writerow(["".join(rnd.choices('ab,"; ', k=rnd.randrange(6))) for _ in range(4)])
+        line = text.getvalue()
+        cut.append(line[: rnd.randrange(1, len(line) + 1)])
+    df = spark.createDataFrame([(line,) for line in cut], "line string")
+    got = df.select("line", csv_fields.line_fields(F.col("line"), F.lit(",")).alias("fields")).collect()
+    assert [r.fields for r in got] == [next(csv.reader([r.line])) for r in got]
+
+
+def test_long_list_of_delivery_dates(spark, data_root):
+    from closingbell.sources.bar_store import delivered_on
+
+    bars = spark.read.parquet(os.path.join(data_root, "sf0.001", "price_bars.parquet"))
+    days = [dt.date(2016, 1, 1) + dt.timedelta(days=i) for i in range(3300)]
+    assert delivered_on(bars, days).count() == bars.where(F.col("source_key") < "2025-01-13").count() > 0
 
 
 def test_latin1_delivery(spark, scratch):

@@ -74,16 +74,16 @@ def test_append_creates_keeps_old_rows_and_skips_empty(spark, scratch):
     stamp = dt.datetime(2024, 3, 10, 18, 0, 0)
     assert not L.append_to_ledger(spark, path, spark.createDataFrame([], "source_date date"), stamp)
     assert L.read_ledger(spark, path) is None
-    new = spark.createDataFrame([(dt.date(2021, 12, 10),), (dt.date(2021, 12, 6),)], "source_date date")
+    new = spark.createDataFrame([(dt.date(2024, 2, 14),), (dt.date(2024, 2, 9),)], "source_date date")
     assert L.append_to_ledger(spark, path, new, stamp)
-    more = spark.createDataFrame([(dt.date(2022, 1, 1),), (dt.date(2022, 1, 2),)], "source_date date")
+    more = spark.createDataFrame([(dt.date(2024, 3, 4),), (dt.date(2024, 3, 5),)], "source_date date")
     assert L.append_to_ledger(spark, path, more, dt.datetime(2024, 3, 11, 9, 30, 0))
     rows = sorted(tuple(r) for r in L.read_ledger(spark, path).collect())
     assert rows == [
-        ("2021-12-06", "2024-03-10 18:00:00"),
-        ("2021-12-10", "2024-03-10 18:00:00"),
-        ("2022-01-01", "2024-03-11 09:30:00"),
-        ("2022-01-02", "2024-03-11 09:30:00"),
+        ("2024-02-09", "2024-03-10 18:00:00"),
+        ("2024-02-14", "2024-03-10 18:00:00"),
+        ("2024-03-04", "2024-03-11 09:30:00"),
+        ("2024-03-05", "2024-03-11 09:30:00"),
     ]
 
 
@@ -99,8 +99,8 @@ def test_append_keeps_swapped_column_order_and_bare_dates(spark, scratch):
 
 def test_append_rejects_a_bad_ledger(spark, scratch):
     path = os.path.join(scratch, "ledger")
-    write_csv(spark.createDataFrame([("2021-12-10", "x")], "source_dat string, datetime_of_processing string"), path)
-    new = spark.createDataFrame([(dt.date(2022, 1, 1),)], "source_date date")
+    write_csv(spark.createDataFrame([("2024-02-14", "x")], "source_dat string, datetime_of_processing string"), path)
+    new = spark.createDataFrame([(dt.date(2024, 3, 4),)], "source_date date")
     with pytest.raises(LedgerSchemaError):
         L.append_to_ledger(spark, path, new, dt.datetime(2024, 1, 1))
     with pytest.raises(LedgerSchemaError):
@@ -136,3 +136,13 @@ def test_parse_ledger_stamps(spark):
         (dt.date(2024, 3, 4), None),
         (None, dt.datetime(2024, 3, 5, 7, 8, 9)),
     ]
+
+
+def test_stamps_are_wall_clock_in_every_session_zone(spark):
+    row = spark.createDataFrame([("2024-03-31", "2024-03-31 02:30:00")], "source_date string, datetime_of_processing string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # has no 02:30 on that day
+    try:
+        assert L.parse_ledger(row).collect()[0][1] == dt.datetime(2024, 3, 31, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

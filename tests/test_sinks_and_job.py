@@ -148,3 +148,32 @@ def test_command_line_runs_the_job(spark, scratch):
         ]
     )
     assert [r.source_date for r in L.read_ledger(spark, ledger).collect()] == ["2024-01-02"]
+
+
+def test_rerun_empties_days_that_the_new_report_lacks(spark, scratch):
+    day = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
+    table = WarehouseTable(spark, os.path.join(scratch, "wh"))
+
+    def rows(*days):
+        return spark.createDataFrame([("X", d, 1.0, 1.0, 1.0, 1.0, 1, None) for d in days], table.schema)
+
+    table.append(rows(*day))
+    table.replace_range(rows(day[1], day[3]), day[1], day[3])
+    assert sorted(r.Date for r in table.read().collect()) == [day[0], day[1], day[3]]
+    table.replace_range(rows(), day[1], day[2])
+    assert sorted(r.Date for r in table.read().collect()) == [day[0], day[3]]
+
+
+def test_warehouse_with_configured_names(spark, scratch):
+    df = spark.createDataFrame([("X", dt.date(2024, 1, 2), 1.5)], "`share id` string, day date, `change_%` double")
+    table = WarehouseTable(spark, os.path.join(scratch, "wh"), schema=df.schema)
+    table.append(df)
+    table.upsert(df.withColumn("change_%", F.lit(2.5)))
+    assert [tuple(r) for r in table.read().collect()] == [("X", dt.date(2024, 1, 2), 2.5)]
+
+
+def test_csv_keeps_line_breaks(spark, scratch):
+    texts = ["a\nb", "a\r\nb", "a\rb", 'q"\n"', " x ", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    files.write_csv(df, os.path.join(scratch, "csv"))
+    assert [r.t for r in files.read_csv(spark, os.path.join(scratch, "csv"), df.schema).orderBy("i").collect()] == texts
