@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 from closingbell.tables import checkpoint_base
 
+# Spark's Python workers import the library from this folder too.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [_ROOT, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
