@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators import analytics, history
+from closingbell.operators import analytics, history, instruments, trades
 from closingbell.operators import bars as bar_ops
 from closingbell.operators import report as rpt
 from closingbell.plans import daily_job
@@ -423,3 +423,44 @@ def close_to_close_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instrument-days trading over three times their trailing 20-day median volume."""
     return analytics.volume_anomalies(rpt.daily_values(_bars(spark, tables_dir)), FIRST_REPORT_DATE)
+
+
+def instrument_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol, name, type and currency of each instrument, with the period in which they held."""
+    return instruments.instrument_history(_bars(spark, tables_dir))
+
+
+def price_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility and deepest fall from a peak per instrument."""
+    return instruments.price_risk_report(_bars(spark, tables_dir))
+
+
+def snapshot_vs_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the latest snapshot that never reached the warehouse table, or changed there."""
+    return history.snapshot_vs_warehouse(
+        read_table(spark, tables_dir, "report_snapshots"), read_table(spark, tables_dir, "report_history")
+    )
+
+
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every delivered file."""
+    names = ("bar_objects", "price_bars", "raw_bar_lines")
+    return objects.delivery_reconciliation(*[read_table(spark, tables_dir, name) for name in names])
+
+
+# --- single trades ------------------------------------------------------------
+
+
+def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted average price per instrument and day."""
+    return trades.daily_vwap(read_table(spark, tables_dir, "trades"))
+
+
+def segment_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trading segment's average price and volume share beside the market's."""
+    return trades.segment_price_comparison(read_table(spark, tables_dir, "trades"))
+
+
+def bars_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute price bars built from single trades."""
+    return trades.bars_from_trades(read_table(spark, tables_dir, "trades"))

@@ -59,3 +59,13 @@ def report_restatement_diff(history: DataFrame, recomputed: DataFrame) -> DataFr
             "volume_diff"
         ),
     )
+
+
+def snapshot_vs_warehouse(snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows of the latest run snapshot that the warehouse table lacks ('missing') or holds differently ('different')."""
+    latest = snapshots.agg(F.max("written_at")).first()[0]
+    published = history.select(*REPORT_COLUMNS)
+    absent = snapshots.where(F.col("written_at") == F.lit(latest)).select(*REPORT_COLUMNS).subtract(published)
+    days = published.select(*KEY).distinct().withColumn("held", F.lit(True))
+    status = F.when(F.col("held"), "different").otherwise("missing")
+    return absent.join(days, KEY, "left").select(*REPORT_COLUMNS, status.alias("status"))

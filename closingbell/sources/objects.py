@@ -72,3 +72,37 @@ def object_listing_audit(listing: DataFrame) -> DataFrame:
 def readable_bar_files(listing: DataFrame) -> DataFrame:
     """Listed objects of category 'csv', with their delivery date."""
     return object_listing_audit(listing).where(F.col("category") == CATEGORY_CSV)
+
+
+def delivery_reconciliation(listing: DataFrame, bars: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of every delivered file: loaded, pending, skipped, misread, unlisted or without bars.
+
+    The three tables are reduced to a few counts per file in each task before
+    they meet, so a file of any size costs a few rows.
+    """
+    none = F.lit(0).cast("long")
+    category = object_category(F.col("object_key"), F.col("size_bytes"))
+    listed = listing.select("object_key", "size_bytes", category.alias("category"), none.alias("bar"), none.alias("raw"))
+    loaded = bars.select(F.col("source_key").alias("object_key"), F.lit(1).cast("long").alias("bar"))
+    is_body = (F.col("line_no") > 1) & (F.col("line") != "")
+    delivered = lines.select("object_key", is_body.cast("long").alias("raw"))
+    files = (
+        listed.unionByName(loaded, allowMissingColumns=True)
+        .unionByName(delivered, allowMissingColumns=True)
+        .groupBy("object_key")
+        .agg(
+            F.max("size_bytes").alias("size_bytes"),
+            F.coalesce(F.sum("bar"), none).alias("n_bars"),
+            F.coalesce(F.sum("raw"), none).alias("n_raw_lines"),
+            F.max("category").alias("category"),
+        )
+    )
+    state = (
+        F.when(F.col("category").isNull(), "unlisted")
+        .when((F.col("n_bars") > 0) & (F.col("category") != CATEGORY_CSV), "misread")
+        .when(F.col("n_bars") > 0, "loaded")
+        .when(F.col("category") != CATEGORY_CSV, "skipped")
+        .when(F.col("n_raw_lines") > 0, "pending")
+        .otherwise("no_bars")
+    )
+    return files.select("object_key", "size_bytes", "n_bars", "n_raw_lines", state.alias("state"))

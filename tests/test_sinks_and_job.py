@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,20 @@ def test_csv_keeps_line_breaks(spark, scratch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     files.write_csv(df, os.path.join(scratch, "csv"))
     assert [r.t for r in files.read_csv(spark, os.path.join(scratch, "csv"), df.schema).orderBy("i").collect()] == texts
+
+
+def test_named_catalog_table(spark):
+    name = f"report_{uuid.uuid4().hex}"
+    table = WarehouseTable.named(spark, name)
+    day = dt.date(2024, 1, 2)
+
+    def rows(isin, price, date=day):
+        return spark.createDataFrame([(isin, date, price, 1.0, 1.0, 1.0, 1, None)], table.schema)
+
+    table.append(rows("A", 1.0))
+    WarehouseTable.named(spark, name).append(rows("B", 2.0))
+    table.upsert(rows("A", 3.0))
+    assert sorted((r.ISIN, r.opening_price_eur) for r in spark.table(name).collect()) == [("A", 3.0), ("B", 2.0)]
+    table.replace_dates(rows("C", 4.0))
+    table.append(rows("D", 5.0, dt.date(2024, 1, 3)))
+    assert sorted(r.ISIN for r in spark.table(name).collect()) == ["C", "D"]
