@@ -46,20 +46,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
     return levels.select("source", "source_size", "weighted_size", target.alias("target"))
 
 
-def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the plan's columns to the rows of the same source; null matches null."""
+def _with_plan(docs: DataFrame, plan: DataFrame, few_sources: bool) -> DataFrame:
+    """Add the plan's columns, one row per source, to the rows of the same source; null matches null.
+
+    With ``few_sources`` the plan goes to the documents, so a source that holds
+    much of the table is not gathered in one task.
+    """
     plan = plan.withColumnRenamed("source", "plan_source")
+    plan = F.broadcast(plan) if few_sources else plan
     return docs.join(plan, docs["source"].eqNullSafe(plan["plan_source"])).drop("plan_source")
 
 
-def _ranked(docs: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+def _ranked(docs: DataFrame, targets: DataFrame, most: int, few_sources: bool) -> DataFrame:
     """Add each document's certain ``copies``, its ``position`` in its source's ranking and the ``step`` of that."""
     expected = F.coalesce(F.col("target") * F.col("weight") / F.col("weighted_size"), F.lit(0.0))
     chance = F.least(F.lit(1 - 1e-12), F.greatest(F.lit(1e-12), F.col("expected") - F.col("copies")))
     draw = (F.xxhash64(F.lit(SEED), "id", "size").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     odds = F.log(draw / (1 - draw)) - F.log(chance / (1 - chance))
     return (
-        _with_plan(docs, targets)
+        _with_plan(docs, targets, few_sources)
         .withColumn("expected", F.least(expected, F.lit(float(most))))
         .withColumn("copies", F.floor("expected"))
         .withColumn("position", F.struct(odds.alias("odds"), "id", "size"))
@@ -67,15 +72,14 @@ def _ranked(docs: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     )
 
 
-def mixing_plan(sizes: DataFrame, weights: tuple[float, ...], most: int) -> DataFrame:
+def mixing_plan(sizes: DataFrame, targets: DataFrame, most: int, few_sources: bool) -> DataFrame:
     """One row per source: its target, and the place in its ranking where the sample ends.
 
     ``sizes`` has ``id``, ``source``, ``size`` and ``weight``. ``last_step``
     and ``last_position`` are where the next document would pass the target;
     ``filler`` is the one document behind them that fits the remaining gap best.
     """
-    targets = source_targets(sizes, weights, most)
-    ranked = _ranked(sizes, targets, most)
+    ranked = _ranked(sizes, targets, most, few_sources)
     missing = ranked.groupBy("source").agg(
         (F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing")
     )
@@ -83,7 +87,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...], most: int) -> Data
     upto = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     steps = open_docs.groupBy("source", "step").agg(F.sum("size").alias("step_size"))
     ends = (
-        _with_plan(steps.withColumn("upto", F.sum("step_size").over(upto)), missing)
+        _with_plan(steps.withColumn("upto", F.sum("step_size").over(upto)), missing, few_sources)
         .where("upto > missing")
         .groupBy("source")
         .agg(
@@ -91,7 +95,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...], most: int) -> Data
             F.min_by(F.col("missing") - F.col("upto") + F.col("step_size"), "step").alias("room"),
         )
     )
-    open_docs = _with_plan(open_docs, ends)
+    open_docs = _with_plan(open_docs, ends, few_sources)
     running = Window.partitionBy("source").orderBy("position")  # equal positions are taken together
     fitting = (
         open_docs.where("step = last_step")
@@ -103,7 +107,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...], most: int) -> Data
     ends = ends.join(fitting.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left").select(
         "source", "last_step", "last_position", (F.col("room") - F.coalesce("used", F.lit(0))).alias("gap")
     )
-    behind = _with_plan(open_docs.drop("last_step", "room"), ends).where(
+    behind = _with_plan(open_docs.drop("last_step", "room"), ends, few_sources).where(
         "step > last_step or step = last_step and (last_position is null or position > last_position)"
     )
     miss = F.abs(F.col("size") - F.col("gap"))
@@ -155,14 +159,15 @@ def mix_sources(
         word_count(F.col(text_col)).alias("size"),
         weight.alias("weight"),
     )
-    plan = mixing_plan(wrapped.drop("doc").checkpoint(), weights, most).checkpoint()
-    if plan.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
+    sizes = wrapped.drop("doc").checkpoint()
+    targets = source_targets(sizes, weights, most).checkpoint()
+    few_sources = targets.count() <= BROADCAST_SOURCES
+    plan = mixing_plan(sizes, targets, most, few_sources).checkpoint()
     drawn = F.expr(
         "last_step is null or step < last_step or position <=> filler"
         " or step = last_step and last_position is not null and position <= last_position"
     )
     copies = F.col("copies") + F.when((F.col("copies") < most) & drawn, 1).otherwise(0)
-    return _ranked(wrapped, plan, most).select(
+    return _ranked(wrapped, plan, most, few_sources).select(
         "doc", "size", "source_size", "target", copies.cast("int").alias("copies")
     )
