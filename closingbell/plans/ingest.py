@@ -4,8 +4,9 @@ A run takes the store's listing and the delivered lines, keeps readable CSV
 objects (not empty, not hidden, ending in ``.csv``) that have not been
 ingested yet, parses every line by its file's header, and writes:
 
-* good lines as typed bars to ``bars/run=<run id>``;
-* rejected lines, with their reason, to ``quarantine/run=<run id>``;
+* every line, parsed once, to ``lines/run=<run id>``: good ones as typed bars in
+  its folder ``rejected=false``, the others with their text and reason in
+  ``rejected=true``;
 * last, the ingested object keys to ``ingested/run=<run id>``: the commit.
 
 Readers only see the output of committed runs, so a run that stops midway
@@ -25,15 +26,15 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from closingbell.sources.bar_store import SCANNED_BAR_SCHEMA
-from closingbell.sources.delivered_csv import split_for_ingest
+from closingbell.sources.delivered_csv import checked_lines
 from closingbell.sources.objects import readable_bar_files
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("object_key", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
+CHECKED_SCHEMA = T.StructType(
+    SCANNED_BAR_SCHEMA.fields
+    + [
         T.StructField("line", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("rejected", T.BooleanType()),
     ]
 )
 INGESTED_SCHEMA = T.StructType([T.StructField("object_key", T.StringType())])
@@ -41,17 +42,13 @@ INGESTED_SCHEMA = T.StructType([T.StructField("object_key", T.StringType())])
 
 @dataclass(frozen=True)
 class IngestLocations:
-    """Folders of the clean bars, the quarantined lines and the commit log."""
+    """Folders of the parsed lines and the commit log."""
 
     root: str
 
     @property
-    def bars(self) -> str:
-        return f"{self.root}/bars"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def lines(self) -> str:
+        return f"{self.root}/lines"
 
     @property
     def ingested(self) -> str:
@@ -79,18 +76,18 @@ def ingested_keys(spark: SparkSession, loc: IngestLocations) -> DataFrame:
     return _read_runs(spark, loc.ingested, INGESTED_SCHEMA).select("object_key")
 
 
-def _committed(spark: SparkSession, loc: IngestLocations, path: str, schema: T.StructType) -> DataFrame:
-    return _read_runs(spark, path, schema).join(committed_runs(spark, loc), "run", "left_semi").drop("run")
+def _committed_lines(spark: SparkSession, loc: IngestLocations) -> DataFrame:
+    return _read_runs(spark, loc.lines, CHECKED_SCHEMA).join(committed_runs(spark, loc), "run", "left_semi")
 
 
 def ingested_bars(spark: SparkSession, loc: IngestLocations) -> DataFrame:
     """All bars appended by committed runs."""
-    return _committed(spark, loc, loc.bars, SCANNED_BAR_SCHEMA)
+    return _committed_lines(spark, loc).where("not rejected").select(*SCANNED_BAR_SCHEMA.names)
 
 
 def quarantined_lines(spark: SparkSession, loc: IngestLocations) -> DataFrame:
     """All lines quarantined by committed runs, with their reason."""
-    return _committed(spark, loc, loc.quarantine, QUARANTINE_SCHEMA)
+    return _committed_lines(spark, loc).where("rejected").select("object_key", "line_no", "line", "reason")
 
 
 def ingest_new_files(
@@ -110,11 +107,14 @@ def ingest_new_files(
     files = readable_bar_files(listing).select("object_key")
     new_files = files.join(ingested_keys(spark, loc), "object_key", "left_anti")
     new_lines = lines.join(new_files, "object_key", "left_semi")
-    clean, quarantined = split_for_ingest(new_lines)
-    clean.write.mode("overwrite").parquet(f"{loc.bars}/run={run}")
-    quarantined.write.mode("overwrite").parquet(f"{loc.quarantine}/run={run}")
+    rejected = F.col("reason").isNotNull()
+    checked = checked_lines(new_lines).select(
+        *SCANNED_BAR_SCHEMA.names, F.when(rejected, F.col("line")).alias("line"), "reason", rejected.alias("rejected")
+    )
+    checked.write.partitionBy("rejected").parquet(f"{loc.lines}/run={run}")
     if stop_before_commit:
         return run
-    # The commit: keys of files that had lines, written after their data.
-    new_lines.select("object_key").distinct().write.mode("overwrite").parquet(f"{loc.ingested}/run={run}")
+    # The commit: keys of the files whose lines were there, written after their data.
+    headers = new_lines.where("line_no = 1").select("object_key").distinct()
+    headers.write.parquet(f"{loc.ingested}/run={run}")
     return run

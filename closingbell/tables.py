@@ -19,38 +19,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def checkpoint_base(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder: ``spark.checkpoint.dir``, else SparkContext's checkpoint dir."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        return base
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
+
+    This is ``spark.checkpoint.dir``, else SparkContext's checkpoint folder,
+    else a folder in the warehouse, which all executors can reach as well.
+    """
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/closingbell_checkpoints"
+    )
 
 
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the cluster's shared checkpoint folder.
+    """A new, unique folder under the shared folder for intermediate tables.
 
     Jobs that must materialize intermediate tables (to cut lineage, or to
-    stage the state of a run) write below ``spark.checkpoint.dir``, which on a
-    cluster names storage every executor can reach. The folder name is new
-    on every call, so runs never collide and nothing is deleted.
+    stage the state of a run) write there. The folder name is new on every
+    call, so runs never collide and nothing is deleted.
     """
-    base = checkpoint_base(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return f"{base.rstrip('/')}/closingbell/{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_base(spark).rstrip('/')}/closingbell/{purpose}-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared checkpoint folder; return it."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    """Make ``DataFrame.checkpoint`` write to shared storage; return the folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_base(spark))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def load_sql(package: str, name: str) -> str:
