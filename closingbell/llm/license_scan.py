@@ -1,9 +1,12 @@
 """Find licence notices in texts.
 
-Every line, paragraph and whole text is normalised and compared with licence
-templates by the Dice coefficient over word bigrams. Two sets of very
-different size cannot reach the least coefficient, so only templates within
-size bounds are candidates.
+Passages of a text are compared with licence templates by the Dice coefficient
+over word bigrams, without case, punctuation and layout. A passage may start
+and end at any word, so a notice counts inside a sentence, across lines and
+behind comment signs. Two sets of very different size cannot reach the least
+coefficient, which bounds the passages; only templates of which a text holds
+enough bigrams are looked for. Where notices of several licences fit the same
+words, the closest one counts.
 """
 
 from __future__ import annotations
@@ -59,10 +62,10 @@ TEMPLATES = (
 _WORDS = re.compile(r"\w+").findall
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    """The word bigrams of a text without case, punctuation and layout."""
+def bigrams(text: str) -> list[tuple[str, str]]:
+    """The word bigrams of a text in order, without case, punctuation and layout."""
     words = _WORDS(text.lower())
-    return set(zip(words, words[1:], strict=False))
+    return list(zip(words, words[1:], strict=False))
 
 
 class LicenseIndex:
@@ -71,40 +74,60 @@ class LicenseIndex:
     def __init__(self, templates: tuple[tuple[str, str], ...], least: float) -> None:
         self.names = [name for name, _ in templates]
         self.least = least
-        sets = [bigrams(text) for _, text in templates]
-        self.sizes = [len(s) for s in sets]
+        texts = [bigrams(text) for _, text in templates]
+        self.sets = [set(text) for text in texts]
         # With sizes a and b, the coefficient is at most 2 * min(a, b) / (a + b).
-        ratio = least / (2 - least)
-        self.bounds = [(size * ratio, size / ratio) for size in self.sizes]
-        self.shortest, self.longest = min(b[0] for b in self.bounds), max(b[1] for b in self.bounds)
+        self.reach = [int(len(text) * (2 - least) / least) for text in texts]
         self.holders: dict[tuple[str, str], list[int]] = {}
-        for i, own in enumerate(sets):
+        for i, own in enumerate(self.sets):
             for bigram in own:
                 self.holders.setdefault(bigram, []).append(i)
-
-    def compare(self, passage: str) -> tuple[float, str] | None:
-        """The best coefficient of a passage, if it reaches the least one, and the licence."""
-        own = bigrams(passage)
-        if not self.shortest <= len(own) <= self.longest or own.isdisjoint(self.holders):
-            return None
-        shared = Counter(i for bigram in own for i in self.holders.get(bigram, ()))
-        found = [
-            (2 * n / (len(own) + self.sizes[i]), self.names[i])
-            for i, n in shared.items()
-            if self.bounds[i][0] <= len(own) <= self.bounds[i][1]
-        ]
-        best = max(found, default=(0.0, ""))
-        return best if best[0] >= self.least else None
+        self.known = frozenset(self.holders)
+
+    def _enough(self, shared: int, size: int, template: int) -> bool:
+        return 2 * shared >= self.least * (size + len(self.sets[template]))
+
+    def passages(self, text: list[tuple[str, str]], places: list[int], template: int) -> Iterator[tuple]:
+        """The closest passage from each place on: coefficient, shared bigrams, template, start and end.
+
+        ``places`` are those of the template's bigrams in ``text``, ascending.
+        """
+        own, reach = self.sets[template], self.reach[template]
+        fewest = next(n for n in range(1, len(own) + 1) if self._enough(n, n, template))
+        for start, last in zip(places, places[fewest - 1 :], strict=False):
+            if last - start >= reach:
+                continue
+            seen: set[tuple[str, str]] = set()
+            shared, best = 0, (0.0, 0, template, start, start)
+            for end, bigram in enumerate(text[start : start + reach], start + 1):
+                if bigram not in seen:
+                    seen.add(bigram)
+                    if bigram in own:
+                        shared += 1
+                        best = max(best, (2 * shared / (len(seen) + len(own)), shared, template, start, end))
+            if best[0] >= self.least:
+                yield best
 
     def scan(self, text: str) -> list[tuple[str, float]]:
         """Each licence announced in a text and its best coefficient, by name."""
-        passages = text.split("\n")
-        if len(passages) > 1:
-            passages += [p for p in re.split(r"\n[^\S\n]*\n", text) if "\n" in p]
-        best: dict[str, float] = {}
-        for passage in dict.fromkeys(passages):
-            if found := self.compare(passage):
-                best[found[1]] = max(best.get(found[1], 0.0), found[0])
+        words = _WORDS(text.lower())
+        held = self.known.intersection(zip(words, words[1:], strict=False))
+        shared = Counter(i for bigram in held for i in self.holders[bigram])
+        likely = [i for i, n in shared.items() if self._enough(n, n, i)]
+        if not likely:
+            return []
+        pairs = list(zip(words, words[1:], strict=False))
+        places = [at for at, bigram in enumerate(pairs) if bigram in held]
+        found = [
+            passage
+            for i in likely
+            for passage in self.passages(pairs, [at for at in places if pairs[at] in self.sets[i]], i)
+        ]
+        taken, best = bytearray(len(pairs)), {}
+        for dice, _, template, start, end in sorted(found, reverse=True):
+            if 1 not in taken[start:end]:
+                taken[start:end] = b"\1" * (end - start)
+                best.setdefault(self.names[template], dice)
         return sorted(best.items())
 
 

@@ -14,7 +14,7 @@ from closingbell.llm import jobs, quality_rules, repeated_passages
 from closingbell.llm.bpe import Vocabulary, encode_documents
 from closingbell.llm.components import connected_components
 from closingbell.llm.language_id import identify_languages, learn_profiles
-from closingbell.llm.license_scan import scan_licenses
+from closingbell.llm.license_scan import TEMPLATES, scan_licenses
 from closingbell.llm.quality_model import learn_quality, score_quality
 from closingbell.llm.repeated_passages import cut_repeated_passages
 from closingbell.llm.simhash import fingerprint, near_duplicates
@@ -201,13 +201,29 @@ def test_quality_of_held_out_texts(spark):
 def test_licences(spark):
     texts = [
         "Some text.\nReleased under the MIT license\nMore.",
-        "licensed under the   APACHE license version 2.0 and more words that make this line far too long to be a notice",
+        "licensed under the   APACHE license version 2.0 and more words that make this line much longer than the notice",
         "This work is licensed under a Creative Commons\nAttribution 4.0 International License.",
         "The MIT campus.",
         *odd_texts(),
     ]
     found = {r.doc_id: [x.license for x in r.licenses] for r in scan_licenses(documents(spark, texts)).collect()}
-    assert found == {0: ["MIT"], 1: [], 2: ["CC-BY-4.0"]} | {i: [] for i in range(3, len(texts))}
+    assert found == {0: ["MIT"], 1: ["Apache-2.0"], 2: ["CC-BY-4.0"]} | {i: [] for i in range(3, len(texts))}
+
+
+def test_licences_inside_other_text(spark):
+    header = next(text for name, text in TEMPLATES if name == "GPL-3.0" and text.startswith("This program")).split()
+    commented = "\n".join("# " + " ".join(header[i : i + 9]) for i in range(0, len(header), 9))
+    texts = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Example. Licensed under the MIT License. See LICENSE for details.": ["MIT"],
+        f"# Tool for tests\n#\n{commented}\n#\n# You should have received a copy.\n\nimport os": ["GPL-3.0"],
+        "Code is licensed under the MIT License, texts are licensed under CC BY-SA 4.0, as said.": ["CC-BY-SA-4.0", "MIT"],
+        "This work is licensed under a Creative\n\nCommons Attribution-ShareAlike 4.0 International License, see": ["CC-BY-SA-4.0"],
+        "word " * 9_000 + "released under the MIT license" + " word" * 9_000: ["MIT"],
+        "Under the terms of the agreement, the license of the pilot was released.": [],
+    }
+    rows = scan_licenses(documents(spark, list(texts))).collect()
+    assert {r.doc_id: [x.license for x in r.licenses] for r in rows} == dict(enumerate(texts.values()))
 
 
 def test_empty_tables_give_empty_results(spark, vocabulary_path):
