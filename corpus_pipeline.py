@@ -2,7 +2,8 @@
 
 ``STAGES`` names the steps in order. Each takes the session, the documents its
 predecessor kept and the folder of tables, and returns a DataFrame; all but the
-last return the columns of ``documents``. ``run`` writes every result as
+last return the columns of ``documents``, the first also ``row_id``, which tells
+rows apart whose ids repeat or are null. ``run`` writes every result as
 Parquet to the shared checkpoint folder and reads it again, so each step starts
 from stored rows and a lost executor never repeats an earlier step.
 """
@@ -26,17 +27,20 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop every document that the quality rules reject."""
-    return judge_quality(docs).where("kept").select(*[f"doc.{name}" for name in COLUMNS])
+    """Drop every document that the quality rules reject, and number the others."""
+    kept = judge_quality(docs).where("kept").select(*[f"doc.{name}" for name in COLUMNS])
+    return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
 
-    Documents without an id are kept: nothing says which of them a group names.
+    Rows without an id come last, and ``row_id`` decides between equal ids.
     """
-    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    groups = near_duplicates(docs.select(rank.alias("rank"), "text"), id_col="rank")
+    dropped = groups.where("rank.row_id != component_id.row_id").select("rank.row_id")
+    return docs.join(dropped, "row_id", "left_anti").select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,3 +26,17 @@ def test_stages_take_effect(spark, scratch):
     assert passage not in kept["repeated_passages"][5] and kept["repeated_passages"][10] == texts[10]
     encoded = corpus_pipeline.run(spark, scratch)
     assert encoded.where("n_tokens > 0").count() == encoded.count() > 10
+
+
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark, scratch):
+    rnd = random.Random(8)
+    texts = [" ".join("".join(rnd.choices("aeioulmnrst", k=rnd.randrange(3, 9))) for _ in range(120)) for _ in range(5)]
+    twice, without_id, mixed, lone, lone_without_id = texts
+    ids = [(7, twice), (7, twice), (None, without_id), (None, without_id), (None, mixed), (9, mixed), (8, mixed), (8, mixed)]
+    rows = [(i, t, "en", "s", len(t)) for i, t in [*ids, (3, lone), (None, lone_without_id)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(4)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+    kept = [(7, twice), (None, without_id), (8, mixed), (3, lone), (None, lone_without_id)]
+    assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted((t, i) for i, t in kept)
