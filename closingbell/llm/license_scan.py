@@ -22,14 +22,72 @@ from closingbell.llm.rows import utf8_values
 
 LEAST_DICE = 0.8
 
-#: The words by which common licences are announced.
+#: What Creative Commons licences add to "BY", and to "Attribution".
+CC_KINDS = {
+    "": "",
+    "-SA": "-ShareAlike",
+    "-NC": "-NonCommercial",
+    "-ND": "-NoDerivatives",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-NC-ND": "-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for short, long in CC_KINDS.items():
+        for version, scope in CC_VERSIONS.items():
+            name = f"CC-BY{short}-{version}"
+            yield name, f"Licensed under CC BY{short} {version}."
+            yield name, f"This work is licensed under a Creative Commons Attribution{long} {version} {scope} License."
+        yield (
+            f"CC-BY{short}-4.0",
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and"
+            f" conditions of this Creative Commons Attribution{long} 4.0 International Public License.",
+        )
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    for short, long, versions in (
+        ("GPL", "GNU General Public License", ("2", "3")),
+        ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+        ("AGPL", "GNU Affero General Public License", ("3",)),
+    ):
+        for version in versions:
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            yield name, f"This work is licensed under the {long}, version {version}."
+            for work in ("program", "library"):
+                yield (
+                    name,
+                    f"This {work} is free software: you can redistribute it and/or modify it under the terms of the"
+                    f" {long} as published by the Free Software Foundation, either version {version} of the License, or"
+                    " (at your option) any later version.",
+                )
+
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list"
+    " of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright"
+    " notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided"
+    " with the distribution."
+)
+
+#: The words by which common licences are announced, and passages that stand in their full texts only.
 TEMPLATES = (
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
         " compliance with the License.",
     ),
+    (
+        "Apache-2.0",
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1'
+        " through 9 of this document.",
+    ),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -40,23 +98,76 @@ TEMPLATES = (
         " Software, and to permit persons to whom the Software is furnished to do so, subject to the following"
         " conditions:",
     ),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    (
+        "BSD-2-Clause",
+        f"{_BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
+    ),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    (
+        "BSD-3-Clause",
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to"
+        " endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    ("ISC", "Released under the ISC License."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    (
+        "MPL-2.0",
+        '"Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns'
+        " Covered Software.",
+    ),
+    *_gnu(),
+    (
+        "GPL-2.0",
+        "The licenses for most software are designed to take away your freedom to share and change it. By contrast, the"
+        " GNU General Public License is intended to guarantee your freedom to share and change free software--to make"
+        " sure the software is free for all its users.",
+    ),
     (
         "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    ),
+    (
+        "LGPL-2.1",
+        "The licenses for most software are designed to take away your freedom to share and change it. By contrast, the"
+        " GNU General Public Licenses are intended to guarantee your freedom to share and change free software--to make"
+        " sure the software is free for all its users. This license, the Lesser General Public License, applies to some"
+        " specially designated software packages",
+    ),
+    (
+        "LGPL-3.0",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the"
+        " GNU General Public License, supplemented by the additional permissions listed below.",
+    ),
+    (
+        "AGPL-3.0",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works,"
+        " specifically designed to ensure cooperation with the community in the case of network server software.",
+    ),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,"
+        " use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any"
+        " purpose, commercial or non-commercial, and by any means.",
+    ),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this"
+        " work.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     (
-        "CC-BY-NC-4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC0-1.0",
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights"
+        " (defined below) upon the creator and subsequent owner(s)",
     ),
+    *_creative_commons(),
 )
 
 _WORDS = re.compile(r"\w+").findall

@@ -14,7 +14,7 @@ from closingbell.llm import jobs, quality_rules, repeated_passages
 from closingbell.llm.bpe import Vocabulary, encode_documents
 from closingbell.llm.components import connected_components
 from closingbell.llm.language_id import identify_languages, learn_profiles
-from closingbell.llm.license_scan import TEMPLATES, scan_licenses
+from closingbell.llm.license_scan import TEMPLATES, LicenseIndex, scan_licenses
 from closingbell.llm.quality_model import learn_quality, score_quality
 from closingbell.llm.repeated_passages import cut_repeated_passages
 from closingbell.llm.simhash import fingerprint, near_duplicates
@@ -226,6 +226,15 @@ def test_licences_inside_other_text(spark):
     assert {r.doc_id: [x.license for x in r.licenses] for r in rows} == dict(enumerate(texts.values()))
 
 
+def test_each_licence_is_told_from_its_relatives():
+    index = LicenseIndex(TEMPLATES, 0.8)
+    for name, text in TEMPLATES:
+        assert index.scan(f"Some words before. {text} Some words after.") == [(name, 1.0)]
+    covered = {"BSD-2-Clause", "ISC", "MPL-2.0", "LGPL-2.1", "AGPL-3.0", "GPL-2.0", "Unlicense", "CC0-1.0"}
+    assert covered <= {name for name, _ in TEMPLATES}
+    assert index.scan("Copyright 2020 Example. All rights reserved.") == [("LicenseRef-All-Rights-Reserved", 1.0)]
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary_path):
     none = documents(spark, ["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
