@@ -165,6 +165,19 @@ def test_mix_meets_targets(spark):
         assert abs(sum(r.size * r.copies for r in rows if r.source == source) - target) <= 45
 
 
+def test_mix_prefers_documents_of_greater_weight(spark):
+    docs = documents(spark, ["w " * (5 + i % 7) for i in range(6000)], ("a", "b"))
+    likelier = docs.withColumn("score", F.when(F.col("doc_id") % 4 < 2, 1.0).otherwise(4.0))
+    rows = mix_sources(likelier, weight_col="score").select("doc.source", "doc.score", "size", "source_size", "target", "copies").collect()
+    for source in ("a", "b"):
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 6
+        weighted_size = sum(r.size * r.score for r in own)
+        for weight in (1.0, 4.0):
+            copies = [r.copies for r in own if r.score == weight]
+            assert np.mean(copies) == pytest.approx(own[0].target * weight / weighted_size, abs=0.05)
+
+
 def languages(seed, n):
     """Texts in two made-up languages of different syllables."""
     rnd = random.Random(seed)
