@@ -37,7 +37,11 @@ RULES = (
     Rule("symbols instead of prose", "10 * n_symbols > n_words"),
     Rule("repeated lines", "n_dup_lines > 2 and n_dup_lines > 0.3 * (1 + length(text) - length(replace(text, '\\n', '')))"),
     Rule("words of odd length", "word_chars < 2.5 * n_words or word_chars > 15 * n_words"),
-    Rule("few letters", r"regexp_count(text, '\\p{L}') < 0.6 * word_chars"),
+    # Vowel signs count as letters; texts with enough letters proper need no second count.
+    Rule(
+        "few letters",
+        r"regexp_count(text, '\\p{L}') < 0.6 * word_chars and regexp_count(text, '[\\p{L}\\p{M}]') < 0.6 * word_chars",
+    ),
     Rule("shouting", r"regexp_count(text, '\\p{Lu}') > 0.4 * word_chars"),
     Rule("exclamations", "5 * regexp_count(text, '[!?]') > n_words"),
 )

@@ -140,6 +140,14 @@ def test_quality_measures_equal_plain_counts(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_prose_with_vowel_signs_is_kept(spark):
+    text = (
+        "नदी के किनारे एक छोटा सा गाँव था जहाँ लोग सुबह जल्दी उठकर खेतों में काम करते थे। शाम को बच्चे पेड़ों के नीचे"
+        " खेलते और बूढ़े अपनी पुरानी कहानियाँ सुनाते थे। बारिश के दिनों में सारी गलियाँ पानी से भर जाती थीं।"
+    )
+    assert [r.kept for r in quality_rules.judge_quality(documents(spark, [text, "12 34 5678 " * 3 + text[:9]])).collect()] == [True, False]
+
+
 def test_order_of_rules_does_not_change_the_verdict(spark):
     measured = quality_rules.with_measures(documents(spark, random_passages(6, 60) + odd_texts()))
     rules = quality_rules.RULES
