@@ -58,10 +58,13 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the texts with the vocabulary that the environment variable TOKENIZER_DIR leads to."""
+    """Token ids of the texts, and the text that these ids decode to.
+
+    The environment variable TOKENIZER_DIR names the folder of the vocabulary.
+    """
     vocabulary = Vocabulary.from_json(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     return encode_documents(docs, vocabulary).select(
-        "doc_id", "token_ids", F.expr("octet_length(token_ids) div 4").alias("n_tokens")
+        "doc_id", "token_ids", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "decoded"
     )
 
 

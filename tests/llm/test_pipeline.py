@@ -26,6 +26,7 @@ def test_stages_take_effect(spark, scratch):
     assert passage not in kept["repeated_passages"][5] and kept["repeated_passages"][10] == texts[10]
     encoded = corpus_pipeline.run(spark, scratch)
     assert encoded.where("n_tokens > 0").count() == encoded.count() > 10
+    assert all(r.decoded == kept["repeated_passages"][r.doc_id] for r in encoded.collect())
 
 
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark, scratch):
