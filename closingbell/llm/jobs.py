@@ -11,15 +11,19 @@ from closingbell.llm.bpe import Vocabulary, encode_documents
 from closingbell.llm.chat_format import format_conversations, read_loss_text, read_turns
 from closingbell.llm.language_id import identify_languages, learn_profiles
 from closingbell.llm.license_scan import scan_licenses
+from closingbell.llm.packing import pack_documents
+from closingbell.llm.phrases import best_phrases, mine_phrases
 from closingbell.llm.quality_model import learn_quality, score_quality
 from closingbell.llm.quality_rules import judge_quality
 from closingbell.llm.repeated_passages import cut_repeated_passages
 from closingbell.llm.simhash import near_duplicates
 from closingbell.llm.source_mix import mix_sources
+from closingbell.llm.target_resampling import resample_to_target
 from closingbell.llm.vector_search import top_inner_products
 from closingbell.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+WORD_VOCABULARY_FILE = "word_bpe_49k.json"
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -125,3 +129,23 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document announces."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of all documents whose words are most like those of the benchmark texts, beside all others."""
+    docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    drawn = resample_to_target(docs, target, percent=10, longest=1, buckets=10_000, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of every language."""
+    found = mine_phrases(read_table(spark, tables_dir, "documents"), least=100, longest=5, covered_percent=100)
+    return best_phrases(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document lies in training sequences of 4096 tokens, with checksums of its token ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY_FILE)
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), path, capacity=4096, end_id=1)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -1,11 +1,13 @@
-"""Helpers shared by the text operators: word rules and Arrow columns."""
+"""Helpers shared by the text operators: word rules, Arrow columns and places in an order."""
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closingbell.tables import ensure_checkpoint_dir
+
 #: A word is a run of characters other than space and the controls 9 to 13.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -18,3 +20,22 @@ def word_count(text: Column) -> Column:
 def utf8_values(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of each string in an Arrow column; None for null."""
     return column.cast(pa.large_binary()).to_pylist()
+
+
+def numbered(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
+    """Add each row's place in an order, from 0 and without gaps, as column ``name``.
+
+    Rows are sorted by ranges, so each task numbers its own range; only one
+    count per range is added up. Equal rows are told apart by a random number,
+    which keeps a value that fills much of the table from filling one range.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    spot = F.monotonically_increasing_id().alias("_spot")
+    placed = rows.withColumn("_tie", F.rand(1)).orderBy(*order, "_tie").drop("_tie").select("*", spot).checkpoint()
+    in_range = F.shiftright("_spot", 33)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    ranges = placed.groupBy(in_range.alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = ranges.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_spot").bitwiseAND(F.lit((1 << 33) - 1))
+    joined = placed.join(F.broadcast(starts), in_range == F.col("_range"))
+    return joined.withColumn(name, place).drop("_spot", "_range", "_start")
