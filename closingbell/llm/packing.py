@@ -10,18 +10,22 @@ total reaches its own bound or stops falling.
 
 from __future__ import annotations
 
-import os
 import re
+import unicodedata
+from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from math import ceil
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from closingbell.llm.bpe import _byte_symbols
 from closingbell.llm.rows import utf8_values
 from closingbell.tables import ensure_checkpoint_dir, shared_work_dir
 
@@ -29,45 +33,76 @@ from closingbell.tables import ensure_checkpoint_dir, shared_work_dir
 PACKED_TOGETHER, EXCHANGES = 200_000, 8
 #: Strings whose ids a task remembers.
 REMEMBERED = 1_000_000
-#: What the vocabulary's own split makes of a lower-case ASCII string without spaces.
+#: How the vocabulary splits a lower-case string without spaces; the first form is for ASCII alone.
 _ASCII_PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+#: The first byte of UTF-8 characters from U+0300.
+_FIRST_OTHER = 0xCC
+_SYMBOLS = {byte: symbol for symbol, byte in _byte_symbols().items()}
 
 
-class SpacedEncoder:
+class _PieceIds(dict):
+    """Maps a piece, as UTF-8, to its token ids; pieces are never merged with each other."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, piece: bytes) -> bytes:
+        tokens = self.tokenize(piece.decode("latin-1").translate(_SYMBOLS))
+        ids = self[piece] = array("I", [token.id for token in tokens]).tobytes()
+        return ids
+
+
+class SpacedEncoder(dict):
     """Token ids of texts under a vocabulary that drops white space and never merges across it.
 
-    The ids of a string between spaces are therefore looked up once and remembered.
+    It maps a string that stood between spaces to its ids, as little-endian
+    unsigned 32-bit integers, and works each out once. Strings of Latin letters
+    are split here; what other characters are depends on the tokenizer's version
+    of Unicode, so it splits those itself.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task keeps to its own core
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.strings: dict[bytes, bytes] = {}
-        self.pieces: dict[bytes, bytes] = {}
-
-    def _look_up(self, strings: list[bytes], known: dict[bytes, bytes]) -> None:
-        for at in range(0, len(strings), 10_000):
-            some = strings[at : at + 10_000]
-            for string, found in zip(some, self.tokenizer.encode_batch_fast([s.decode() for s in some], add_special_tokens=False)):
-                known[string] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.strings) + len(self.pieces) > REMEMBERED:
-            self.strings.clear()
+        self.pieces = _PieceIds(self.tokenizer)
+
+    def __missing__(self, string: bytes) -> bytes:
+        if max(string) >= _FIRST_OTHER or b"<|" in string:  # the latter may be a special string
+            found = self.tokenizer.encode(string.decode(), add_special_tokens=False).ids
+            ids = array("I", found).tobytes()
+        elif string.isascii():
+            ids = b"".join(map(self.pieces.__getitem__, _ASCII_PIECES(string.lower())))
+        else:
+            pieces = _PIECES(unicodedata.normalize("NFC", string.decode()).lower())
+            ids = b"".join([self.pieces[piece.encode()] for piece in pieces])
+        self[string] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text."""
+        if len(self) + len(self.pieces) > REMEMBERED:
+            self.clear()
             self.pieces.clear()
-        split = [text.split() for text in texts]
-        new = set().union(*split).difference(self.strings)
-        # Beyond ASCII, and around special strings, only the tokenizer itself knows where a piece ends.
-        apart = {s: _ASCII_PIECES(s.lower()) for s in new if s.isascii() and b"<|" not in s}
-        self._look_up([s for s in new if s not in apart], self.strings)
-        self._look_up(list(set().union(*apart.values()).difference(self.pieces)), self.pieces)
-        for string, pieces in apart.items():
-            self.strings[string] = b"".join(map(self.pieces.__getitem__, pieces))
-        for strings in split:
-            yield b"".join(map(self.strings.__getitem__, strings))
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+class SpacedVocabulary:
+    """A tokenizer file. Its encoder stays with the worker process, so later tasks know the strings of earlier ones."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, encoding="utf-8") as file:
+            self.content = file.read()
+
+    def __getstate__(self) -> dict:
+        return {"content": self.content}
+
+    @cached_property
+    def encoder(self) -> SpacedEncoder:
+        return SpacedEncoder(self.content)
 
 
 def cut_documents(
@@ -79,16 +114,15 @@ def cut_documents(
     ``length``, ``token_ids`` and their ``ids_crc32``.
     """
     spark = docs.sparkSession
-    with open(tokenizer_path, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+    shared = spark.sparkContext.broadcast(SpacedVocabulary(tokenizer_path))
     end, names = np.array([end_id], "<u4").tobytes(), [id_col, "piece", "start", "length", "token_ids", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SpacedEncoder(shared.value)
+        encoder = shared.value.encoder
         for batch in batches:
             texts = utf8_values(batch.column(1))
             for at in range(0, len(texts), 500):
-                encoded = encoder.encode([t or b"" for t in texts[at : at + 500]])
+                encoded = [encoder.encode(t or b"") for t in texts[at : at + 500]]
                 pieces = [
                     (row, i, (ids + end)[i * 4 * capacity : (i + 1) * 4 * capacity])
                     for row, ids in enumerate(encoded, at)

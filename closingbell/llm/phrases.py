@@ -1,8 +1,9 @@
 """Find collocations: phrases whose words stand together more often than chance would have it.
 
 Frequent words get numbers, and every text is stored once as a sequence of
-them, with 0 where a phrase cannot go on. Two looks at these sequences give
-exact counts:
+them, with 0 where a phrase cannot go on. Pairs of words are counted first; the
+sequences are then cut between words whose pair is rare, which leaves little to
+search for longer phrases. Both times, two looks give exact counts:
 
 1. Each shard of the texts proposes the runs that are frequent in it. A run
    that is frequent overall is so in some shard, and both of its shorter parts
@@ -32,7 +33,7 @@ _FOLDED = bytes(0x0A if c in _MARKS else 0x20 if c == 9 else c for c in range(25
 #: Word numbers of a text that are mined at a time, different words a task counts before it hands them on.
 SHARD_WORDS, COUNTED_WORDS = 1 << 22, 1 << 19
 #: Words and phrases that are broadcast at a time; more of them take another pass over the texts.
-BROADCAST_WORDS, BROADCAST_PHRASES = 1 << 19, 1 << 18
+BROADCAST_WORDS, BROADCAST_PHRASES, BROADCAST_PAIRS = 1 << 19, 1 << 18, 1 << 22
 UNKNOWN_LANGUAGE = "und"
 #: Words are numbered big-endian in stored phrases, so that SQL can take them apart.
 PHRASE_CODES = np.dtype(">i4")
@@ -129,7 +130,13 @@ def runs_in_shard(codes: np.ndarray, least: int, longest: int) -> Iterator[tuple
         run[at] = np.where(kept, np.cumsum(kept), 0)[which]
 
 
-def propose_phrases(coded: DataFrame, least: int, longest: int) -> DataFrame:
+def _phrase_column(runs: np.ndarray) -> pa.Array:
+    """Runs of word numbers, one a row, in the form of stored phrases."""
+    codes = pa.py_buffer(np.ascontiguousarray(runs, PHRASE_CODES))
+    return pa.Array.from_buffers(pa.binary(4 * runs.shape[1]), len(runs), [None, codes]).cast(pa.binary())
+
+
+def propose_phrases(coded: DataFrame, least: int, shortest: int, longest: int) -> DataFrame:
     """Phrases that may occur ``least`` times: ``phrase``, its words' numbers.
 
     A shard with a share of the words reports what occurs at least half that
@@ -142,13 +149,54 @@ def propose_phrases(coded: DataFrame, least: int, longest: int) -> DataFrame:
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in _shards(batches):
             for runs, times in runs_in_shard(codes, ceil(least * 2 * len(codes) / total), longest):
-                phrases = [run.tobytes() for run in runs.astype(PHRASE_CODES)]
-                yield pa.record_batch([pa.array(phrases, pa.binary()), pa.array(times)], names=["phrase", "n"])
+                if runs.shape[1] >= shortest:
+                    for at in range(0, len(runs), 100_000):
+                        columns = [_phrase_column(runs[at : at + 100_000]), pa.array(times[at : at + 100_000])]
+                        yield pa.record_batch(columns, names=["phrase", "n"])
 
     reported = coded.mapInArrow(propose, "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
     return reported.where(F.col("n") * 2 >= least).select("phrase")
 
 
+def cut_at_rare_pairs(coded: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Put a 0 between two words whose pair is not among the frequent ``pairs``; words left alone go."""
+    spark = coded.sparkSession
+    coded = coded.withColumn("linked", F.lit(None).cast("binary"))
+    placed = numbered(pairs.select(F.conv(F.hex("phrase"), 16, 10).cast("long").alias("pair")), F.col("pair")).checkpoint()
+    n_pairs = placed.count()
+    for first in range(0, max(n_pairs, 1), BROADCAST_PAIRS):
+        some = placed.where(F.col("place").between(first, first + BROADCAST_PAIRS - 1)).select("pair").toArrow()
+        shared = spark.sparkContext.broadcast(np.sort(some["pair"].to_numpy()))
+        last = first + BROADCAST_PAIRS >= n_pairs
+
+        def link(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
+            known = np.append(shared.value, -1)
+            for batch in batches:
+                sequences = [np.frombuffer(c, np.int32) for c in batch.column(0).to_pylist()]
+                codes = np.concatenate([*sequences, [0, 0]]).astype(np.int64)
+                keys = codes[:-1] << 32 | codes[1:]
+                linked = known[np.searchsorted(shared.value, keys)] == keys
+                ends = np.cumsum([len(c) for c in sequences])
+                before = batch.column(1).to_pylist()
+                if before[0] is not None:
+                    linked[: ends[-1]] |= np.frombuffer(b"".join(before), bool)
+                if last:  # one sequence for the whole batch
+                    kept = linked | np.append(False, linked[:-1])
+                    breaks = np.flatnonzero(kept & ~linked) + 1
+                    cut = np.insert(np.where(kept, codes[:-1], 0), breaks, 0).astype(np.int32)
+                    cut = cut[np.append(True, (cut[1:] != 0) | (cut[:-1] != 0))]
+                    columns = [pa.array([np.append(cut, np.int32(0)).tobytes()]), pa.nulls(1, pa.binary())]
+                else:
+                    marks = [linked[end - len(c) : end].tobytes() for c, end in zip(sequences, ends)]
+                    columns = [batch.column(0), pa.array(marks, pa.binary())]
+                yield pa.record_batch(columns, names=["codes", "linked"])
+
+        folder = shared_work_dir(spark, "frequent-pairs")
+        coded.select("codes", "linked").mapInArrow(link, "codes binary, linked binary").write.parquet(folder)
+        coded = spark.read.parquet(folder)
+    return coded.select("codes")
+
+
 class PhraseTrie:
     """A double-array trie over word numbers, each spelt as symbols of ``SYMBOL_BITS`` bits.
 
@@ -217,7 +265,7 @@ def count_phrases(coded: DataFrame, proposed: DataFrame) -> DataFrame:
     folder = shared_work_dir(spark, "phrase-counts")
     for first in range(0, max(phrases.count(), 1), BROADCAST_PHRASES):
         some = phrases.where(F.col("place").between(first, first + BROADCAST_PHRASES - 1)).orderBy("place")
-        listed = [bytes(row.phrase) for row in some.select("phrase").toLocalIterator()]
+        listed = some.select("phrase").toArrow()["phrase"].to_pylist()
         trie = spark.sparkContext.broadcast(PhraseTrie(listed) if listed else None)
 
         def count(batches: Iterator[pa.RecordBatch], trie=trie, first=first) -> Iterator[pa.RecordBatch]:
@@ -301,7 +349,10 @@ def mine_phrases(
     frequent = numbered(counted.where(F.col("n") >= least), F.desc("n"), F.col("lang"), F.col("word"))
     words = frequent.select("lang", "word", "n", (F.col("place") + 1).alias("code")).join(totals, "lang").checkpoint()
     coded = encode_words(texts, words, words.count())
-    counts = count_phrases(coded, propose_phrases(coded, least, longest)).where(F.col("a") >= least).checkpoint()
+    pairs = count_phrases(coded, propose_phrases(coded, least, 2, 2)).where(F.col("a") >= least).checkpoint()
+    cut = cut_at_rare_pairs(coded, pairs)
+    more = count_phrases(cut, propose_phrases(cut, least, 3, longest)).where(F.col("a") >= least)
+    counts = pairs.unionByName(more).checkpoint()
     longer = counts.where("octet_length(phrase) > 8")
     inside = longer.select("a", F.expr("substring(phrase, 5)").alias("phrase")).unionByName(
         longer.select("a", F.expr("substring(phrase, 1, octet_length(phrase) - 4)").alias("phrase"))
