@@ -31,7 +31,7 @@ from closingbell.tables import shared_work_dir
 _MARKS = b".,;:!?\x0a\x0b\x0c\x0d"
 _FOLDED = bytes(0x0A if c in _MARKS else 0x20 if c == 9 else c for c in range(256)).lower()
 #: Word numbers of a text that are mined at a time, different words a task counts before it hands them on.
-SHARD_WORDS, COUNTED_WORDS = 1 << 22, 1 << 19
+SHARD_WORDS, COUNTED_WORDS = 1 << 21, 1 << 18
 #: Words and phrases that are broadcast at a time; more of them take another pass over the texts.
 BROADCAST_WORDS, BROADCAST_PHRASES, BROADCAST_PAIRS = 1 << 19, 1 << 18, 1 << 22
 UNKNOWN_LANGUAGE = "und"
@@ -47,21 +47,23 @@ def _tokens(text: bytes | None) -> list[bytes]:
 def count_words(texts: DataFrame) -> DataFrame:
     """``lang``, ``word`` and ``n``: how often each word occurs in the texts of each language."""
 
-    def rows(counts: dict[str, Counter]) -> pa.RecordBatch:
-        found = [(lang, w, n) for lang, words in counts.items() for w, n in words.items() if w not in (b"", b"\n")]
-        langs, words, times = zip(*found) if found else ((), (), ())
-        arrays = [pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(times, pa.int64())]
-        return pa.record_batch(arrays, names=["lang", "word", "n"])
+    def rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, words in counts.items():
+            del words[b""], words[b"\n"]
+            columns = [pa.repeat(pa.scalar(lang), len(words)), pa.array(words.keys(), pa.binary())]
+            yield pa.record_batch([*columns, pa.array(words.values(), pa.int64())], names=["lang", "word", "n"])
+        counts.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1))):
-                counts[lang].update(_tokens(text))
-                if sum(map(len, counts.values())) > COUNTED_WORDS:
-                    yield rows(counts)
-                    counts.clear()
-        yield rows(counts)
+            for at in range(0, len(batch), 500):
+                some = batch.slice(at, 500)
+                for lang, text in zip(some.column(0).to_pylist(), utf8_values(some.column(1))):
+                    counts[lang].update(_tokens(text))
+                    if sum(map(len, counts.values())) > COUNTED_WORDS:
+                        yield from rows(counts)
+        yield from rows(counts)
 
     return texts.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
@@ -94,10 +96,11 @@ def _encode(spark: SparkSession, coded: DataFrame, known: dict[str, dict[bytes,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, texts, before = batch.column(0), batch.column(1), batch.column(2).to_pylist()
-            codes = pa.array(map(codes_of, langs.to_pylist(), utf8_values(texts), before), pa.binary())
-            texts = pa.nulls(len(texts), pa.string()) if last else texts
-            yield pa.record_batch([langs, texts, codes], names=["lang", "text", "codes"])
+            for at in range(0, len(batch), 500):
+                langs, texts, before = batch.slice(at, 500).columns
+                codes = pa.array(map(codes_of, langs.to_pylist(), utf8_values(texts), before.to_pylist()), pa.binary())
+                texts = pa.nulls(len(texts), pa.string()) if last else texts
+                yield pa.record_batch([langs, texts, codes], names=["lang", "text", "codes"])
 
     folder = shared_work_dir(spark, "word-numbers")
     coded.mapInArrow(encode, "lang string, text string, codes binary").write.parquet(folder)
