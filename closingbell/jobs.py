@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators import analytics, history, instruments, trades
+from closingbell.operators import analytics, history, instruments, market, revisions, trade_surveillance, trades
 from closingbell.operators import bars as bar_ops
 from closingbell.operators import report as rpt
 from closingbell.plans import daily_job
@@ -311,10 +311,11 @@ def object_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered CSV lines parsed into typed bars by each file's header; rejected lines are written out."""
-    bars, rejected = delivered_csv.split_lines(read_table(spark, tables_dir, "raw_bar_lines"))
-    rejected.write.parquet(shared_work_dir(spark, "rejected-lines"))
-    return bars
+    """Delivered CSV lines parsed once into typed bars by each file's header; rejected lines are stored beside them."""
+    lines = delivered_csv.attach_headers(read_table(spark, tables_dir, "raw_bar_lines"))
+    folder = shared_work_dir(spark, "scanned-lines")
+    delivered_csv.landed_lines(lines.withColumn("border", F.lit(False)), (";", ",")).write.parquet(folder)
+    return spark.read.parquet(folder).where("state = 'bar'").select(*bar_store.SCANNED_BAR_SCHEMA.names)
 
 
 def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,12 +324,11 @@ def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write good lines as typed bars and the others, with their reason, to a quarantine; the latter as read back."""
+    """Parse all lines once and store good ones as typed bars, the others with their reason in a quarantine folder."""
     folder = shared_work_dir(spark, "raw-csv")
-    clean, quarantined = delivered_csv.split_for_ingest(read_table(spark, tables_dir, "raw_bar_lines"))
-    clean.write.parquet(f"{folder}/bars")
-    quarantined.write.parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine")
+    checked = delivered_csv.checked_lines(read_table(spark, tables_dir, "raw_bar_lines"))
+    checked.withColumn("quarantined", F.col("reason").isNotNull()).write.partitionBy("quarantined").parquet(folder)
+    return spark.read.parquet(folder).where("quarantined = 'true'").select("object_key", "line_no", "line", "reason")
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,3 +464,31 @@ def segment_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bars_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute price bars built from single trades."""
     return trades.bars_from_trades(read_table(spark, tables_dir, "trades"))
+
+
+def off_market_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades priced over 2 % outside the market's range just before them."""
+    return trade_surveillance.off_market_trades(read_table(spark, tables_dir, "trades"), _bars(spark, tables_dir))
+
+
+# --- price histories ----------------------------------------------------------
+
+
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily return of the whole market and an index of it."""
+    return market.market_index(_bars(spark, tables_dir))
+
+
+def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving averages and relative strength per instrument and day."""
+    return market.technical_indicators(_bars(spark, tables_dir))
+
+
+def similar_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each instrument the ten others whose prices move most like its own."""
+    return market.similar_instruments(_bars(spark, tables_dir))
+
+
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of the daily figures as bars kept arriving."""
+    return revisions.report_revisions(_bars(spark, tables_dir))

@@ -45,3 +45,13 @@ def spark():
 def scratch():
     """A fresh folder for one test's output."""
     return tempfile.mkdtemp(prefix="closingbell-test-")
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Files are read in splits of 512 bytes."""
+    name = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, "512")
+    yield
+    spark.conf.set(name, previous)

@@ -16,6 +16,7 @@ from closingbell import jobs
 from closingbell.config import BAR_SCHEMA, NULL_TOKENS
 from closingbell.functions import csv_fields
 from closingbell.sources import delivered_csv
+from closingbell.sources.delivered_files import land_files
 from tests.helpers import assert_same_rows
 
 INT = re.compile(r"^\s*[+-]?\d+\s*$")
@@ -133,26 +134,16 @@ def test_read_delivered_files(spark, scratch):
     assert read_delivery_window(spark, scratch, ["2023-01-01"]).count() == 0
 
 
-def test_lines_are_numbered_across_splits(spark, scratch):
-    from closingbell.sources.delivered_csv import read_delivered_lines
-
+def test_lines_are_numbered_across_splits(spark, scratch, small_splits):
     body = [f"X{i},2024-01-02,{i}.5" for i in range(1, 400)]
     with open(os.path.join(scratch, "big.csv"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(["ISIN,Date,StartPrice", *body, "", "X0,2024-01-02,1"]) + "\n")
     with open(os.path.join(scratch, "small.csv"), "w", encoding="utf-8", newline="") as fh:
         fh.write("StartPrice;ISIN\r\n7;Y\r\n")
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
-    try:
-        lines = read_delivered_lines(spark, scratch, root=scratch)
-        got = sorted((r.object_key, r.line_no, r.line, r.header) for r in lines.collect())
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    big = enumerate(["ISIN,Date,StartPrice", *body, "", "X0,2024-01-02,1"], 1)
-    small = enumerate(["StartPrice;ISIN", "7;Y"], 1)
-    assert got == [("big.csv", n, line, "ISIN,Date,StartPrice") for n, line in big] + [
-        ("small.csv", n, line, "StartPrice;ISIN") for n, line in small
-    ]
+    landed = land_files(spark, scratch, f"{scratch}/landed", root=scratch)
+    got = sorted((r.object_key, r.line_no, r.ISIN, r.StartPrice) for r in landed.collect())
+    big = [("big.csv", n, f"X{n - 1}", n - 0.5) for n in range(2, 401)]
+    assert got == [*big, ("big.csv", 402, "X0", 1.0), ("small.csv", 2, "Y", 7.0)]
 
 
 def test_window_reads_csv_files_only_at_any_depth(spark, scratch):
@@ -175,6 +166,23 @@ def test_window_reads_csv_files_only_at_any_depth(spark, scratch):
     assert [(r.line_no, r.line, r.reason) for r in rejected.collect()] == [(3, "X2,b,c", "field_count")]
 
 
+def test_a_line_with_very_many_quotes_is_parsed(spark, scratch):
+    name = 'a"' * 50_000
+    quoted = name.replace('"', '""')
+    lines = spark.createDataFrame(
+        [("a", 1, "ISIN;SecurityDesc;Time"), ("a", 2, f'X;"{quoted}";09:00')], "object_key string, line_no int, line string"
+    )
+    expected = [("X", name, "09:00")]
+    assert [(r.ISIN, r.SecurityDesc, r.Time) for r in delivered_csv.scan_lines(lines).collect()] == expected
+    os.makedirs(os.path.join(scratch, "2024-01-02"))
+    with open(os.path.join(scratch, "2024-01-02", "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write(f'ISIN;SecurityDesc;Time\nX;"{quoted}";09:00\n')
+    from closingbell.sources.bar_store import read_delivery_window
+
+    bars = read_delivery_window(spark, scratch, ["2024-01-02"])
+    assert [(r.ISIN, r.SecurityDesc, r.Time) for r in bars.collect()] == expected
+
+
 def test_truncated_lines_split_like_the_csv_module(spark):
     rnd = random.Random(8)
     cut = []
