@@ -30,8 +30,10 @@ from closingbell.tables import shared_work_dir
 #: Marks between which phrases lie; a line break stands for any of them.
 _MARKS = b".,;:!?\x0a\x0b\x0c\x0d"
 _FOLDED = bytes(0x0A if c in _MARKS else 0x20 if c == 9 else c for c in range(256)).lower()
-#: Word numbers of a text that are mined at a time, different words a task counts before it hands them on.
-SHARD_WORDS, COUNTED_WORDS = 1 << 21, 1 << 18
+#: Word numbers in which pairs and longer phrases are looked for at a time, and different words counted at a time.
+PAIR_SHARD, PHRASE_SHARD, COUNTED_WORDS = 1 << 22, 1 << 20, 1 << 18
+#: Phrases whose counts make up one row when tasks hand them on.
+COUNTS_IN_ROW = 1 << 15
 #: Words and phrases that are broadcast at a time; more of them take another pass over the texts.
 BROADCAST_WORDS, BROADCAST_PHRASES, BROADCAST_PAIRS = 1 << 19, 1 << 18, 1 << 22
 UNKNOWN_LANGUAGE = "und"
@@ -107,20 +109,40 @@ def _encode(spark: SparkSession, coded: DataFrame, known: dict[str, dict[bytes,
     return spark.read.parquet(folder)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The word numbers of a task's texts, some millions at a time; every text ends with a 0."""
+def _in_shards(coded: DataFrame, total: int) -> DataFrame:
+    """Texts of about one pair shard per task, so that few tasks report the same phrase."""
+    return coded.coalesce(ceil(total / PAIR_SHARD) or 1)
+
+
+def _n_codes(coded: DataFrame) -> int:
+    return (coded.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) // 4
+
+
+def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[np.ndarray]:
+    """The word numbers of a task's texts, ``most`` or a little more at a time; every text ends with a 0."""
     waiting, size = [], 0
     for batch in batches:
         for codes in batch.column(0).to_pylist():
             waiting.append(codes)
             size += len(codes) // 4
-            if size >= SHARD_WORDS:
+            if size >= most:
                 yield np.frombuffer(b"".join(waiting), np.int32)
                 waiting, size = [], 0
     if waiting:
         yield np.frombuffer(b"".join(waiting), np.int32)
 
 
+def pairs_in_shard(codes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur ``least`` times in a shard, one a row, and how often they do."""
+    at = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
+    pairs = codes[at].astype(np.int64) << 32 | codes[at + 1]
+    pairs.sort()
+    ends = np.append(np.flatnonzero(np.diff(pairs)), len(pairs) - 1) if len(pairs) else at
+    times = np.diff(ends, prepend=-1)
+    pairs = pairs[ends[times >= least]]
+    return np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1), times[times >= least]
+
+
 def runs_in_shard(codes: np.ndarray, least: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 2, the runs that occur ``least`` times in a shard, one a row, and how often they do."""
     run = codes.astype(np.int64)  # the number of the run that starts at each position, 0 if it was not kept
@@ -147,17 +169,19 @@ def propose_phrases(coded: DataFrame, least: int, shortest: int, longest: int) -
     to less than half of ``least``, so a frequent phrase is reported for more
     than half.
     """
-    total = coded.agg(F.sum(F.octet_length("codes"))).first()[0] or 4
+    total = _n_codes(coded) or 1
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes in _shards(batches):
-            for runs, times in runs_in_shard(codes, ceil(least * 2 * len(codes) / total), longest):
+        for codes in _shards(batches, PAIR_SHARD if longest == 2 else PHRASE_SHARD):
+            enough = ceil(least * len(codes) / total / 2)
+            found = [pairs_in_shard(codes, enough)] if longest == 2 else runs_in_shard(codes, enough, longest)
+            for runs, times in found:
                 if runs.shape[1] >= shortest:
                     for at in range(0, len(runs), 100_000):
                         columns = [_phrase_column(runs[at : at + 100_000]), pa.array(times[at : at + 100_000])]
                         yield pa.record_batch(columns, names=["phrase", "n"])
 
-    reported = coded.mapInArrow(propose, "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    reported = _in_shards(coded, total).mapInArrow(propose, "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
     return reported.where(F.col("n") * 2 >= least).select("phrase")
 
 
@@ -261,11 +285,22 @@ class PhraseTrie:
         return counts[1:]
 
 
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts that tasks found for the same phrases, and give each phrase its own row."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for first, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            sums[first] = sums.get(first, 0) + np.frombuffer(counts, np.int64)
+    for first, counts in sums.items():
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(first + seen), pa.array(counts[seen])], names=["place", "a"])
+
+
 def count_phrases(coded: DataFrame, proposed: DataFrame) -> DataFrame:
     """The exact number of occurrences, ``a``, of every proposed ``phrase``."""
     spark = coded.sparkSession
     phrases = numbered(proposed, F.col("phrase")).checkpoint()
-    folder = shared_work_dir(spark, "phrase-counts")
+    coded, folder = _in_shards(coded, _n_codes(coded)), shared_work_dir(spark, "phrase-counts")
     for first in range(0, max(phrases.count(), 1), BROADCAST_PHRASES):
         some = phrases.where(F.col("place").between(first, first + BROADCAST_PHRASES - 1)).orderBy("place")
         listed = some.select("phrase").toArrow()["phrase"].to_pylist()
@@ -275,13 +310,14 @@ def count_phrases(coded: DataFrame, proposed: DataFrame) -> DataFrame:
             if trie.value is None:
                 return
             counts = np.zeros(trie.value.n_phrases, np.int64)
-            for codes in _shards(batches):
+            for codes in _shards(batches, PHRASE_SHARD):
                 counts += trie.value.count(codes)
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch([pa.array(first + seen), pa.array(counts[seen])], names=["place", "n"])
+            places = range(0, len(counts), COUNTS_IN_ROW)
+            rows = [counts[at : at + COUNTS_IN_ROW].tobytes() for at in places]
+            yield pa.record_batch([pa.array([first + at for at in places]), pa.array(rows)], names=["first", "counts"])
 
-        per_task = coded.mapInArrow(count, "place long, n long")
-        per_task.groupBy("place").agg(F.sum("n").alias("a")).write.mode("append").parquet(folder)
+        per_task = coded.mapInArrow(count, "first long, counts binary").repartition("first")
+        per_task.mapInArrow(_added_up, "place long, a long").write.mode("append").parquet(folder)
     return phrases.join(spark.read.parquet(folder), "place").select("phrase", "a")
 
 
