@@ -5,9 +5,9 @@ them, with 0 where a phrase cannot go on. Pairs of words are counted first; the
 sequences are then cut between words whose pair is rare, which leaves little to
 search for longer phrases. Both times, two looks give exact counts:
 
-1. Each shard of the texts proposes the runs that are frequent in it. A run
-   that is frequent overall is so in some shard, and both of its shorter parts
-   are frequent too, so longer runs are tried only where their parts were kept.
+1. Each shard of the texts proposes the runs that it holds more than once, with
+   their number there. Both of a run's shorter parts are as frequent, so longer
+   runs are tried only where their parts were kept.
 2. The proposals become double-array tries, which are broadcast. All positions
    of a text step through the trie together, one word after the other, and each
    phrase's final state counts how many positions reach it.
@@ -164,16 +164,17 @@ def _phrase_column(runs: np.ndarray) -> pa.Array:
 def propose_phrases(coded: DataFrame, least: int, shortest: int, longest: int) -> DataFrame:
     """Phrases that may occur ``least`` times: ``phrase``, its words' numbers.
 
-    A shard with a share of the words reports what occurs at least half that
-    share of ``least`` times. What the shards leave out of a phrase then adds up
-    to less than half of ``least``, so a frequent phrase is reported for more
-    than half.
+    A shard reports what occurs in it twice. That leaves out less than half of a
+    frequent phrase while there are fewer shards than half of ``least``; with
+    more, shards report single occurrences too. Either way more than half of
+    every frequent phrase is reported.
     """
-    total = _n_codes(coded) or 1
+    total, shard = _n_codes(coded), PAIR_SHARD if longest == 2 else PHRASE_SHARD
+    most_shards = total // shard + total // PAIR_SHARD + 2
+    enough = 2 if 2 * most_shards < least else 1
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes in _shards(batches, PAIR_SHARD if longest == 2 else PHRASE_SHARD):
-            enough = ceil(least * len(codes) / total / 2)
+        for codes in _shards(batches, shard):
             found = [pairs_in_shard(codes, enough)] if longest == 2 else runs_in_shard(codes, enough, longest)
             for runs, times in found:
                 if runs.shape[1] >= shortest:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.rows import word_count
-from closingbell.tables import ensure_checkpoint_dir
+from closingbell.tables import ensure_checkpoint_dir, shared_work_dir
 
 SEED = 1103
 #: Rank positions are first summed per source in steps of this width, so no task ranks a whole source.
@@ -61,13 +61,15 @@ def _ranked(docs: DataFrame, targets: DataFrame, most: int, few_sources: bool) -
     """Add each document's certain ``copies``, its ``position`` in its source's ranking and the ``step`` of that."""
     expected = F.coalesce(F.col("target") * F.col("weight") / F.col("weighted_size"), F.lit(0.0))
     chance = F.least(F.lit(1 - 1e-12), F.greatest(F.lit(1e-12), F.col("expected") - F.col("copies")))
-    draw = (F.xxhash64(F.lit(SEED), "id", "size").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
+    # A null adds nothing to the hash, so rows with an id draw by that and their size alone.
+    own = F.when(F.col("id").isNull(), F.col("row"))
+    draw = (F.xxhash64(F.lit(SEED), "id", "size", own).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     odds = F.log(draw / (1 - draw)) - F.log(chance / (1 - chance))
     return (
         _with_plan(docs, targets, few_sources)
         .withColumn("expected", F.least(expected, F.lit(float(most))))
         .withColumn("copies", F.floor("expected"))
-        .withColumn("position", F.struct(odds.alias("odds"), "id", "size"))
+        .withColumn("position", F.struct(odds.alias("odds"), "id", "size", "row"))
         .withColumn("step", F.floor(F.col("position.odds") * STEPS_PER_UNIT))
     )
 
@@ -75,7 +77,7 @@ def _ranked(docs: DataFrame, targets: DataFrame, most: int, few_sources: bool) -
 def mixing_plan(sizes: DataFrame, targets: DataFrame, most: int, few_sources: bool) -> DataFrame:
     """One row per source: its target, and the place in its ranking where the sample ends.
 
-    ``sizes`` has ``id``, ``source``, ``size`` and ``weight``. ``last_step``
+    ``sizes`` has ``row``, ``id``, ``source``, ``size`` and ``weight``. ``last_step``
     and ``last_position`` are where the next document would pass the target;
     ``filler`` is the one document behind them that fits the remaining gap best.
     """
@@ -96,7 +98,7 @@ def mixing_plan(sizes: DataFrame, targets: DataFrame, most: int, few_sources: bo
         )
     )
     open_docs = _with_plan(open_docs, ends, few_sources)
-    running = Window.partitionBy("source").orderBy("position")  # equal positions are taken together
+    running = Window.partitionBy("source").orderBy("position")
     fitting = (
         open_docs.where("step = last_step")
         .withColumn("running", F.sum("size").over(running))
@@ -142,13 +144,14 @@ def mix_sources(
     than others; without it they are equally likely, and chances differ
     between sources only.
 
-    The random numbers are hashes of id and size, so reruns agree. A null or
-    empty text has size 0 and its copies cost nothing. Null sources form a
-    source of their own. Rows equal in id and size are taken together. An empty
-    table gives no rows.
+    The random numbers are hashes of id and size, so reruns agree. Rows without
+    an id, or with a repeated one, are told apart by a number that is stored
+    with them. A null or empty text has size 0 and its copies cost nothing. Null
+    sources form a source of their own. An empty table gives no rows.
 
-    Only ids and sizes are ranked. What goes back to the documents is one row
-    per source, so texts are never shuffled and no source is hot.
+    The documents are stored once, numbered. Only ids and sizes are ranked, and
+    what goes back to the documents is one row per source, so texts are never
+    shuffled and no source is hot.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
@@ -158,7 +161,11 @@ def mix_sources(
         F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
         weight.alias("weight"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    folder = shared_work_dir(docs.sparkSession, "numbered-documents")
+    wrapped.write.parquet(folder)
+    wrapped = docs.sparkSession.read.parquet(folder)
     sizes = wrapped.drop("doc").checkpoint()
     targets = source_targets(sizes, weights, most).checkpoint()
     few_sources = targets.count() <= BROADCAST_SOURCES

@@ -270,3 +270,13 @@ def test_empty_tables_give_empty_results(spark, vocabulary_path):
         scan_licenses(none),
     ):
         assert result.collect() == []
+
+
+@pytest.mark.parametrize("ids", [lambda i: None, lambda i: i % 10])
+def test_mix_meets_targets_with_null_and_repeated_ids(spark, ids):
+    rows = [(ids(i), "word " * (20 + i % 10), "ab"[i % 3 > 0]) for i in range(999)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    mixed = mix_sources(docs)
+    taken = mixed.groupBy("doc.source").agg(F.sum(F.expr("size * copies")).alias("taken"), F.max("target").alias("target"))
+    for row in taken.collect():
+        assert abs(row.taken - row.target) <= 30
