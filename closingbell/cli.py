@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from closingbell.config import DailyJobConfig, SnapshotTarget
 from closingbell.plans.daily_job import JobLocations, run_daily_job
+from closingbell.sinks.warehouse import CatalogTable
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -30,7 +31,9 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--store-layout", choices=["prefix", "hive"], default="prefix")
     p.add_argument("--store-encoding", default="UTF-8", help="character set of the delivered files")
     p.add_argument("--ledger", required=True, help="CSV ledger folder")
-    p.add_argument("--warehouse", required=True, help="Date-partitioned warehouse table folder")
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", help="Date-partitioned warehouse table folder")
+    target.add_argument("--warehouse-table", type=CatalogTable, help="warehouse table's name in the catalog")
     p.add_argument("--warehouse-format", default="parquet")
     p.add_argument("--snapshots", default=None, help="root for per-run snapshot files (optional)")
     p.add_argument("--snapshot-format", choices=["csv", "parquet"], default="parquet")
@@ -56,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     locations = JobLocations(
         bar_store=args.bar_store,
         ledger=args.ledger,
-        warehouse=args.warehouse,
+        warehouse=args.warehouse or args.warehouse_table,
         snapshots=args.snapshots,
         store_layout=args.store_layout,
         store_encoding=args.store_encoding,
