@@ -28,7 +28,9 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop every document that the quality rules reject, and number the others."""
-    kept = judge_quality(docs).where("kept").select(*[f"doc.{name}" for name in COLUMNS])
+    # A filter on the verdict stops above the one-row generator, so texts are measured once.
+    judged = judge_quality(docs).select("doc", F.inline(F.array(F.struct("kept"))))
+    kept = judged.where("kept").select(*[f"doc.{name}" for name in COLUMNS])
     return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
