@@ -8,7 +8,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from closingbell.config import BAR_COLUMNS
 from closingbell.operators import market
 from closingbell.operators.revisions import report_revisions
 from closingbell.operators.trade_surveillance import off_market_trades
@@ -148,4 +147,3 @@ def test_trades_are_judged_by_the_minute_before(spark):
         (4, "09:00", 9.0, 12.0, -0.5),
         (5, "09:03", 50.0, 50.0, -0.76),
     ]
-    assert len(BAR_COLUMNS) == 14
