@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closingbell.llm.rows import with_row_key
+
 #: Words in a chunk, at least; and the hashes a chunk sends to each range, on average, at least.
 CHUNK_WORDS = 1_500_000
 PACKED_HASHES = 256
@@ -272,15 +274,16 @@ def cut_repeated_passages(
     Returns one row per input row: the ``carried`` columns, ``text_col`` with
     the repeated words cut out (a text without any is unchanged; null becomes
     empty), ``n_words`` and ``n_removed``. Rows may repeat and ids may be null:
-    rows are never matched by id. Equal long rows count as copies of each
-    other. Carried columns must not be named like the three others. An empty
+    rows are never matched by id, and equal rows spread over all chunks. Equal
+    long rows count as copies of each other. Carried columns must not be named like the three others. An empty
     table gives no rows.
     """
+    docs = with_row_key(docs, "_row").select(*carried, text_col, "_row")
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     words = total // BYTES_PER_WORD
     parts = max(1, math.ceil(words / max(CHUNK_WORDS, math.isqrt(PACKED_HASHES * words))))
     work = _Passages(window, parts)
-    chunk = F.pmod(F.xxhash64(text_col, *carried), F.lit(parts)).cast("int")
+    chunk = F.pmod(F.xxhash64("_row"), F.lit(parts)).cast("int")
     texts = docs.select(*carried, text_col, chunk.alias("_chunk"))
 
     def column(table: pa.Table, name: str) -> pa.Array:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from closingbell.tables import ensure_checkpoint_dir
+from closingbell.tables import ensure_checkpoint_dir, shared_work_dir
 
 #: A word is a run of characters other than space and the controls 9 to 13.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -22,6 +23,20 @@ def utf8_values(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
+def with_row_key(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells equal rows apart and stays the same when a lost task runs again.
+
+    Rows of Parquet files get it from their place in the file; others are
+    first written to shared storage.
+    """
+    try:
+        return rows.withColumn(name, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        folder = shared_work_dir(rows.sparkSession, "rows")
+        rows.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+        return rows.sparkSession.read.parquet(folder)
+
+
 def numbered(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
     """Add each row's place in an order, from 0 and without gaps, as column ``name``.
 
