@@ -29,6 +29,8 @@ BANDS = 6
 #: Shingles hashed, and words of 64 rows compared, at a time: bounds on a task's memory.
 SHINGLE_SLICE = 1 << 17
 PLANE_BLOCK = 1 << 12
+#: Fingerprints of one key that a task compares; those of a larger key are split among tasks.
+KEY_ROWS = 1 << 14
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _BYTE_PLACE = (256 * np.arange(8)).astype(np.int64)
 
@@ -135,16 +137,22 @@ def near_links(keys: np.ndarray, values: np.ndarray, radius: int) -> list[tuple[
     """Links that connect all distinct values with equal keys whose distance is at most ``radius``.
 
     Rows are sorted by key. Links inside an already connected set are left
-    out, so a set of m values gives at most m - 1 links.
+    out, so a set of m values gives at most m - 1 links. Keys of many values
+    are left as soon as these are all connected.
     """
     links: list[tuple[int, int]] = []
     parent: dict[int, int] = {}
     lag, planes = 1, None
     while True:
         sizes = np.diff(np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])))
-        kept = np.repeat(sizes > lag, sizes)
+        is_open = sizes > lag
+        if lag >= 64 and lag & (lag - 1) == 0 and len(keys):
+            roots = np.array([_root(parent, v) for v in values.tolist()])
+            first = np.cumsum(sizes) - sizes
+            is_open &= np.minimum.reduceat(roots, first) != np.maximum.reduceat(roots, first)
+        kept = np.repeat(is_open, sizes)
         if not kept.all():
-            keys, values, sizes = keys[kept], values[kept], sizes[sizes > lag]
+            keys, values = keys[kept], values[kept]
             planes = None
         if not len(keys):
             return links
@@ -161,33 +169,57 @@ def near_links(keys: np.ndarray, values: np.ndarray, radius: int) -> list[tuple[
         lag += 1
 
 
-def _links(distinct: DataFrame, radius: int) -> DataFrame:
-    """Links ``u``, ``v`` between different fingerprints within ``radius`` bits, enough to connect them all."""
+def _compare(keyed: DataFrame, radius: int, most: int | None) -> DataFrame:
+    """Links ``u``, ``v`` between fingerprints with equal keys.
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        last = False
+    A key of more than ``most`` rows is not compared: its rows come back as
+    key and fingerprint, with the number of ``blocks`` to split them into.
+    """
 
-        def rows(upto: np.ndarray) -> pa.RecordBatch:
-            found = np.array(near_links(upto[:, 0], upto[:, 1], radius), np.int64).reshape(-1, 2)
-            return pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["u", "v"])
+    def found(table: np.ndarray) -> pa.RecordBatch:
+        borders = np.flatnonzero(np.concatenate([[True], table[1:, 0] != table[:-1, 0], [True]]))
+        sizes = np.repeat(np.diff(borders), np.diff(borders))
+        split = sizes > (most or len(table))
+        links = np.array(near_links(*table[~split].T, radius), np.int64).reshape(-1, 2)
+        rows = np.concatenate([links, table[split]])
+        blocks = np.concatenate([np.zeros(len(links), np.int64), -(-2 * sizes[split] // (most or 1))])
+        return pa.record_batch([pa.array(c) for c in (*rows.T, blocks)], names=["u", "v", "blocks"])
 
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
+            if not len(batch):
+                continue
             held.append(np.stack([batch.column(i).to_numpy() for i in (0, 1)], axis=1))
             last = held[-1][-1, 0]
             if held[0][0, 0] != last:  # all but the last key are complete
                 table = np.concatenate(held)
                 cut = int(np.flatnonzero(table[:, 0] != last)[-1]) + 1
-                yield rows(table[:cut])
+                yield found(table[:cut])
                 held = [table[cut:]]
         if held:
-            yield rows(np.concatenate(held))
+            yield found(np.concatenate(held))
 
+    by_key = keyed.select("key", "fingerprint").repartition("key").sortWithinPartitions("key")
+    return by_key.mapInArrow(compared, "u long, v long, blocks long")
+
+
+def _links(distinct: DataFrame, radius: int) -> DataFrame:
+    """Links ``u``, ``v`` between different fingerprints within ``radius`` bits, enough to connect them all.
+
+    The rows of a large key are dealt into blocks, and each two blocks meet in
+    a task of their own.
+    """
     masks = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(m).alias("mask")) for i, m in enumerate(_band_masks(radius))])
     keyed = distinct.select("fingerprint", F.explode(masks).alias("choice")).select(
         F.xxhash64("choice.i", F.col("fingerprint").bitwiseAND(F.col("choice.mask"))).alias("key"), "fingerprint"
     )
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compared, "u long, v long")
+    compared = _compare(keyed, radius, KEY_ROWS).checkpoint()
+    block = F.pmod(F.xxhash64("v"), "blocks")
+    large = compared.where("blocks > 0").select("u", "v", block.alias("own"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    two_blocks = F.xxhash64("u", F.least("own", "other"), F.greatest("own", "other"))
+    rest = _compare(large.select(two_blocks.alias("key"), F.col("v").alias("fingerprint")), radius, None)
+    return compared.where("blocks = 0").unionByName(rest).select("u", "v")
 
 
 def near_duplicates(
@@ -208,7 +240,8 @@ def near_duplicates(
 
     Copies collapse to one fingerprint before any comparison, so a group of
     copies of any size costs one row. Fingerprints that share a key differ in
-    at most two of six bands, which bounds a key's distinct rows at 2^22.
+    at most two of six bands, which bounds a key's distinct rows at 2^22; a
+    task compares at most about ``KEY_ROWS`` of them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     hashed = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()

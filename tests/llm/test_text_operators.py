@@ -4,19 +4,21 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from closingbell.llm import jobs, quality_rules, repeated_passages
+from closingbell.llm import jobs, quality_rules, repeated_passages, simhash
 from closingbell.llm.bpe import Vocabulary, encode_documents
 from closingbell.llm.components import connected_components
 from closingbell.llm.language_id import identify_languages, learn_profiles
 from closingbell.llm.license_scan import TEMPLATES, LicenseIndex, scan_licenses
 from closingbell.llm.quality_model import learn_quality, score_quality
 from closingbell.llm.repeated_passages import cut_repeated_passages
+from closingbell.llm.rows import with_row_key
 from closingbell.llm.simhash import fingerprint, near_duplicates
 from closingbell.llm.source_mix import mix_sources
 
@@ -102,6 +104,32 @@ def test_near_duplicates_equal_all_pairs(spark):
     )
 
 
+@pytest.mark.parametrize("key_rows", [8, 1 << 14])
+def test_large_families_of_near_fingerprints_link_like_all_pairs(spark, monkeypatch, key_rows):
+    monkeypatch.setattr(simhash, "KEY_ROWS", key_rows)
+    rnd = random.Random(5)
+    values = {0, -1} | {sum(1 << b for b in rnd.sample(range(20), rnd.randrange(6))) for _ in range(400)}
+    values |= {v << 40 for v in range(1, 200)}  # neighbours chain together under few keys
+    parent = {v: v for v in values}
+    for a, b in combinations(sorted(values), 2):
+        if ((a ^ b) & (2**64 - 1)).bit_count() <= 2 and parent[a] != parent[b]:
+            old, new = max(parent[a], parent[b]), min(parent[a], parent[b])
+            parent = {v: new if up == old else up for v, up in parent.items()}
+    links = simhash._links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 2)
+    assert all(((r.u ^ r.v) & (2**64 - 1)).bit_count() <= 2 for r in links.collect())
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert {v: found.get(v, v) for v in values} == parent
+
+
+def test_equal_rows_get_keys_of_their_own(spark, scratch):
+    equal = spark.range(0, 500, 1, 3).select(F.lit("same text").alias("text"))
+    equal.write.parquet(f"{scratch}/equal")
+    for rows in equal, spark.read.parquet(f"{scratch}/equal"):
+        keyed = with_row_key(rows, "key")
+        keys = {r.key for r in keyed.collect()}
+        assert len(keys) == 500 and keys == {r.key for r in keyed.repartition(2).collect()}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
     rows = connected_components(chain.union(spark.createDataFrame([(900, 800), (5, 5)], "u long, v long"))).collect()
