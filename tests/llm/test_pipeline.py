@@ -41,3 +41,22 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark, scratch):
         docs = spark.read.parquet(f"{scratch}/{name}")
     kept = [(7, twice), (None, without_id), (8, mixed), (3, lone), (None, lone_without_id)]
     assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted((t, i) for i, t in kept)
+
+
+def test_report_follows_each_source_through_the_steps(spark, scratch):
+    rnd = random.Random(6)
+    texts = [" ".join("".join(rnd.choices("aeioulmnrst", k=rnd.randrange(3, 9))) for _ in range(100)) for _ in range(6)]
+    rows = [(i, t, "en", "ab"[i % 2], len(t)) for i, t in enumerate([*texts, texts[0], "too short"])]
+    rows.append((9, None, None, None, None))
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+    found = {(r.name, r.source): (r.documents, r.copies, r.words) for r in corpus_pipeline.report(spark, scratch).collect()}
+    assert found["documents", None] == (1, 1, 0)
+    assert found["documents", "a"] == (4, 4, 400) and found["documents", "b"] == (4, 4, 302)
+    assert found["quality_rules", "a"] == (4, 4, 400) and found["quality_rules", "b"] == (3, 3, 300)
+    assert found["near_duplicates", "a"] == found["repeated_passages", "a"] == (3, 3, 300)
+    assert ("quality_rules", None) not in found
+    mixed = {source: counts for (name, source), counts in found.items() if name == "source_mix"}
+    assert all(copies * 100 == words and documents <= 3 for documents, copies, words in mixed.values())
+    assert mixed["a"][1] > mixed["b"][1]  # the first source weighs more
+    assert mixed == {source: counts for (name, source), counts in found.items() if name == "encode"}
