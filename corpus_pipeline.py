@@ -5,20 +5,24 @@ predecessor kept and the folder of tables, and returns a DataFrame; all but the
 last return the columns of ``documents``, the first also ``row_id``, which tells
 rows apart whose ids repeat or are null. ``run`` writes every result as
 Parquet to the shared checkpoint folder and reads it again, so each step starts
-from stored rows and a lost executor never repeats an earlier step.
+from stored rows and a lost executor never repeats an earlier step. ``report``
+counts what each source keeps on the way.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.bpe import Vocabulary, encode_documents
 from closingbell.llm.jobs import VOCABULARY_FILE
 from closingbell.llm.quality_rules import judge_quality
 from closingbell.llm.repeated_passages import cut_repeated_passages
+from closingbell.llm.rows import word_count
 from closingbell.llm.simhash import near_duplicates
 from closingbell.llm.source_mix import mix_sources
 from closingbell.tables import read_table, shared_work_dir
@@ -65,8 +69,9 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     The environment variable TOKENIZER_DIR names the folder of the vocabulary.
     """
     vocabulary = Vocabulary.from_json(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return encode_documents(docs, vocabulary).select(
-        "doc_id", "token_ids", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "decoded"
+    named = docs.select(F.struct("doc_id", "source").alias("row"), "text")
+    return encode_documents(named, vocabulary, id_col="row").select(
+        "row.doc_id", "row.source", "token_ids", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "decoded"
     )
 
 
@@ -79,11 +84,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run all stages on the folder's ``documents`` and return the last one's rows."""
+def _steps(spark: SparkSession, tables_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The given documents, then every stage's stored result, by name."""
     folder = shared_work_dir(spark, "corpus")
     docs = read_table(spark, tables_dir, "documents")
+    yield "documents", docs
     for name, stage in STAGES:
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run all stages on the folder's ``documents`` and return the last one's rows."""
+    *_, (_, encoded) = _steps(spark, tables_dir)
+    return encoded
+
+
+def report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every source keeps after each step, for reviewing a training mix.
+
+    One row per step and source, the given documents as step 0: ``documents``
+    with different ids (all without an id count as one), ``copies`` (rows, so
+    repeats count), ``words``, and ``words_share``, the source's part of the
+    step's words. The last step counts the words of the decoded token ids. A
+    source that a step leaves empty has no row there.
+    """
+    counts = []
+    for number, (name, docs) in enumerate(_steps(spark, tables_dir)):
+        text = "decoded" if "decoded" in docs.columns else "text"
+        step = docs.select(F.lit(number).alias("step"), F.lit(name).alias("name"), "source", "doc_id", word_count(F.col(text)).alias("words"))
+        counts.append(step.groupBy("step", "name", "source", "doc_id").agg(F.count("*").alias("copies"), F.sum("words").alias("words")))
+    sums = reduce(DataFrame.unionByName, counts).groupBy("step", "name", "source").agg(
+        F.count("*").alias("documents"), F.sum("copies").alias("copies"), F.sum("words").alias("words")
+    )
+    share = F.try_divide("words", F.sum("words").over(Window.partitionBy("step")))  # one row per source
+    return sums.withColumn("words_share", share).orderBy("step", "source")
