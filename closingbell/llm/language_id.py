@@ -106,7 +106,8 @@ def learn_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not sizes:
         return Profiles([], np.empty(0, np.int64), np.empty((0, 0), np.int32))
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, DOCS_PER_LANGUAGE / n))])
-    draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1_000_000
+    by_id = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1_000_000
+    draw = F.when(F.col(id_col).isNotNull(), by_id).otherwise(1 - 1e-9)  # below a share of 1 only
     chosen = labelled.where(draw < F.element_at(shares, F.col(lang_col)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -136,7 +136,8 @@ def learn_quality(
     ``labels`` has ``id_col`` and ``label_col`` for a random part of the
     corpus. The share of ones among them estimates the class prior; the texts
     marked 0 are not used. Both samples are bounded by ``POSITIVES`` and
-    ``UNLABELLED`` and chosen by a hash of the id.
+    ``UNLABELLED`` and chosen by a hash of the id, so rows with equal ids are
+    drawn together; labels without an id mark no text.
     """
     marks = labels.where(F.col(label_col).isNotNull())
     n_labels, n_good = marks.agg(F.count("*"), F.count_if(F.col(label_col) == 1)).first()
