@@ -31,6 +31,31 @@ def test_search_equals_all_inner_products(spark, monkeypatch, shard_rows):
     assert vector_search.top_inner_products(table.where("false"), table.where("false")).count() == 0
 
 
+def test_far_cells_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 40)
+    sent = []
+    in_reach = vector_search.cells_in_reach
+
+    def watched(queries, centres, radii):
+        reached = in_reach(queries, centres, radii)
+        sent.append((len(centres), reached.count()))
+        return reached
+
+    monkeypatch.setattr(vector_search, "cells_in_reach", watched)
+    rng = np.random.default_rng(5)
+    groups = 1000 * np.eye(8, dtype=int)
+    vectors = np.concatenate([g + rng.integers(-20, 20, (60, 8)) for g in groups] + [np.repeat(groups[:1], 200, axis=0)])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, vector array<long>")
+    found = vector_search.top_inner_products(table, table.where("vec_id % 20 = 0"), k=5).collect()
+    expected = []
+    for q in range(0, len(vectors), 20):
+        best = sorted((-score, i) for i, score in enumerate((vectors @ vectors[q]).tolist()) if i != q)[:5]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == expected
+    [(n_cells, n_sent)] = sent
+    assert n_cells == 17 and n_sent < len(found) / 5 * n_cells / 2
+
+
 def test_events_fold_into_final_messages(spark):
     # A made-up log: streamed text, an edited question, a regenerated answer, marks inside texts, odd rows.
     log = [
