@@ -1,14 +1,12 @@
 """Find collocations: phrases whose words stand together more often than chance would have it.
 
 Frequent words get numbers, and every text is stored once as a sequence of
-them, with 0 where a phrase cannot go on. Pairs of words are counted first; the
-sequences are then cut between words whose pair is rare, which leaves little to
-search for longer phrases. Both times, two looks give exact counts:
-
-1. Each shard of the texts proposes the runs that are frequent in it. A run
-   that is frequent overall is so in some shard, and both of its shorter parts
-   are frequent too, so longer runs are tried only where their parts were kept.
-2. The proposals become double-array tries, which are broadcast. All positions
+them, with 0 where a phrase cannot go on. Two looks then give exact counts:
+
+1. Candidates grow by one word at a time. A phrase can only be frequent if the
+   phrases without its last and without its first word are, so a longer one is
+   looked for only where two frequent ones overlap.
+2. The candidates become double-array tries, which are broadcast. All positions
    of a text step through the trie together, one word after the other, and each
    phrase's final state counts how many positions reach it.
 """
@@ -17,10 +15,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ from closingbell.tables import shared_work_dir
 #: Marks between which phrases lie; a line break stands for any of them.
 _MARKS = b".,;:!?\x0a\x0b\x0c\x0d"
 _FOLDED = bytes(0x0A if c in _MARKS else 0x20 if c == 9 else c for c in range(256)).lower()
-#: Word numbers in which pairs and longer phrases are looked for at a time, and different words counted at a time.
+#: Word numbers in which pairs are looked for and phrases counted at a time, and different words counted at a time.
 PAIR_SHARD, PHRASE_SHARD, COUNTED_WORDS = 1 << 22, 1 << 20, 1 << 18
 #: Phrases whose counts make up one row when tasks hand them on.
 COUNTS_IN_ROW = 1 << 15
@@ -132,96 +132,124 @@ def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[np.ndarray
         yield np.frombuffer(b"".join(waiting), np.int32)
 
 
-def pairs_in_shard(codes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that occur ``least`` times in a shard, one a row, and how often they do."""
-    at = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
-    pairs = codes[at].astype(np.int64) << 32 | codes[at + 1]
-    pairs.sort()
-    ends = np.append(np.flatnonzero(np.diff(pairs)), len(pairs) - 1) if len(pairs) else at
-    times = np.diff(ends, prepend=-1)
-    pairs = pairs[ends[times >= least]]
-    return np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1), times[times >= least]
+def _packed(numbers: np.ndarray) -> bytes:
+    """Ascending numbers as differences, all first bytes before all second ones: these compress well."""
+    return np.diff(numbers, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def runs_in_shard(codes: np.ndarray, least: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 2, the runs that occur ``least`` times in a shard, one a row, and how often they do."""
-    run = codes.astype(np.int64)  # the number of the run that starts at each position, 0 if it was not kept
-    for length in range(2, longest + 1):
-        at = np.flatnonzero((run[:-1] > 0) & (run[1:] > 0))
-        _, first, which, times = np.unique(run[at] << 32 | run[at + 1], True, True, True)
-        kept = times >= least
-        yield codes[at[first[kept]][:, None] + np.arange(length)], times[kept]
-        run = np.zeros_like(run)
-        run[at] = np.where(kept, np.cumsum(kept), 0)[which]
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel().cumsum()
 
 
-def _phrase_column(runs: np.ndarray) -> pa.Array:
-    """Runs of word numbers, one a row, in the form of stored phrases."""
-    codes = pa.py_buffer(np.ascontiguousarray(runs, PHRASE_CODES))
-    return pa.Array.from_buffers(pa.binary(4 * runs.shape[1]), len(runs), [None, codes]).cast(pa.binary())
+def _summed(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs in ascending order, and the sum of each one's ``times``."""
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[first], np.add.reduceat(times[order], first) if len(first) else times
 
 
-def propose_phrases(coded: DataFrame, least: int, shortest: int, longest: int) -> DataFrame:
-    """Phrases that may occur ``least`` times: ``phrase``, its words' numbers.
+def frequent_pairs(coded: DataFrame, least: int) -> DataFrame:
+    """The pairs of neighbouring numbers that occur ``least`` times: ``pair``, the first one in its upper half.
 
-    A shard with a share of the words reports what occurs at least half that
-    share of ``least`` times. What the shards leave out of a phrase then adds up
-    to less than half of ``least``, so a frequent phrase is reported for more
-    than half.
+    Each shard hands on all its pairs, dealt by a hash to about as many parts as
+    there are shards. What is handed on grows no faster than the texts, and a
+    pair reaches its part once from each shard, however frequent it is.
     """
-    total = _n_codes(coded) or 1
+    total = _n_codes(coded)
+    n_parts = ceil(total / PAIR_SHARD) or 1
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in _shards(batches, PAIR_SHARD // 2):
+            at = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
+            pairs = codes[at].astype(np.int64) << 32 | codes[at + 1]
+            pairs.sort()
+            first = np.flatnonzero(np.diff(pairs, prepend=-1))
+            pairs, times = pairs[first], np.diff(first, append=len(pairs)).astype(np.int32)
+            part = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(n_parts)
+            order = np.argsort(part, kind="stable")
+            parts, starts = np.unique(part[order], return_index=True)
+            some = np.split(order, starts[1:]) if len(parts) else []
+            columns = [
+                pa.array(parts.astype(np.int64)),
+                pa.array([_packed(pairs[i]) for i in some], pa.binary()),
+                pa.array([times[i].tobytes() for i in some], pa.binary()),
+            ]
+            yield pa.record_batch(columns, names=["part", "pairs", "times"])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        pairs = np.concatenate([_unpacked(p) for p in part["pairs"].to_pylist()])
+        times = np.concatenate([np.frombuffer(t, np.int32) for t in part["times"].to_pylist()])
+        pairs, sums = _summed(pairs, times.astype(np.int64))
+        return pa.table({"pair": pairs[sums >= least]})
+
+    reported = _in_shards(coded, total).mapInArrow(report, "part long, pairs binary, times binary")
+    return reported.groupBy("part").applyInArrow(add_up, "pair long")
+
+
+def number_pairs(coded: DataFrame, pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """Replace each number by that of the pair which starts there, its ``place`` plus 1, or by 0.
+
+    ``place`` counts the ``pairs`` in ascending order.
+    """
+    spark, coded = coded.sparkSession, coded.select("codes", F.lit(None).cast("binary").alias("numbers"))
+    for first in range(0, n_pairs, BROADCAST_PAIRS):
+        some = pairs.where(F.col("place").between(first, first + BROADCAST_PAIRS - 1)).orderBy("place")
+        shared = spark.sparkContext.broadcast(some.select("pair").toArrow()["pair"].to_numpy())
+        last = first + BROADCAST_PAIRS >= n_pairs
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes in _shards(batches, PAIR_SHARD if longest == 2 else PHRASE_SHARD):
-            enough = ceil(least * len(codes) / total / 2)
-            found = [pairs_in_shard(codes, enough)] if longest == 2 else runs_in_shard(codes, enough, longest)
-            for runs, times in found:
-                if runs.shape[1] >= shortest:
-                    for at in range(0, len(runs), 100_000):
-                        columns = [_phrase_column(runs[at : at + 100_000]), pa.array(times[at : at + 100_000])]
-                        yield pa.record_batch(columns, names=["phrase", "n"])
+        def number(batches: Iterator[pa.RecordBatch], shared=shared, first=first, last=last) -> Iterator[pa.RecordBatch]:
+            known = shared.value
+            for some in _slices(batches):
+                joined = b"".join(some.column(0).to_pylist())
+                codes = np.frombuffer(joined, np.int32).astype(np.int64)
+                keys = np.append(codes[:-1] << 32 | codes[1:], -1)
+                at = np.searchsorted(known, keys).clip(max=len(known) - 1)
+                numbers = np.where(known[at] == keys, first + at + 1, 0).astype(np.int32)
+                if some.column(1).null_count == 0:
+                    numbers = np.maximum(numbers, np.frombuffer(b"".join(some.column(1).to_pylist()), np.int32))
+                if last:
+                    joined, numbers = None, numbers[np.append(True, (numbers[1:] != 0) | (numbers[:-1] != 0))]
+                columns = [pa.array([joined], pa.binary()), pa.array([numbers.tobytes()])]
+                yield pa.record_batch(columns, names=["codes", "numbers"])
+
+        folder = shared_work_dir(spark, "pair-numbers")
+        coded.mapInArrow(number, "codes binary, numbers binary").write.parquet(folder)
+        coded = spark.read.parquet(folder)
+    return coded.select(F.col("numbers").alias("codes"))
 
-    reported = _in_shards(coded, total).mapInArrow(propose, "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
-    return reported.where(F.col("n") * 2 >= least).select("phrase")
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose first column holds about ``PHRASE_SHARD`` numbers together."""
+    for batch in batches:
+        before = np.cumsum(pc.binary_length(batch.column(0)).to_numpy(), dtype=np.int64) // (4 * PHRASE_SHARD)
+        starts = np.unique(before, return_index=True)[1].tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
 
-def cut_at_rare_pairs(coded: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Put a 0 between two words whose pair is not among the frequent ``pairs``; words left alone go."""
-    spark = coded.sparkSession
-    coded = coded.withColumn("linked", F.lit(None).cast("binary"))
-    placed = numbered(pairs.select(F.conv(F.hex("phrase"), 16, 10).cast("long").alias("pair")), F.col("pair")).checkpoint()
-    n_pairs = placed.count()
-    for first in range(0, max(n_pairs, 1), BROADCAST_PAIRS):
-        some = placed.where(F.col("place").between(first, first + BROADCAST_PAIRS - 1)).select("pair").toArrow()
-        shared = spark.sparkContext.broadcast(np.sort(some["pair"].to_numpy()))
-        last = first + BROADCAST_PAIRS >= n_pairs
 
-        def link(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            known = np.append(shared.value, -1)
-            for batch in batches:
-                sequences = [np.frombuffer(c, np.int32) for c in batch.column(0).to_pylist()]
-                codes = np.concatenate([*sequences, [0, 0]]).astype(np.int64)
-                keys = codes[:-1] << 32 | codes[1:]
-                linked = known[np.searchsorted(shared.value, keys)] == keys
-                ends = np.cumsum([len(c) for c in sequences])
-                before = batch.column(1).to_pylist()
-                if before[0] is not None:
-                    linked[: ends[-1]] |= np.frombuffer(b"".join(before), bool)
-                if last:  # one sequence for the whole batch
-                    kept = linked | np.append(False, linked[:-1])
-                    breaks = np.flatnonzero(kept & ~linked) + 1
-                    cut = np.insert(np.where(kept, codes[:-1], 0), breaks, 0).astype(np.int32)
-                    cut = cut[np.append(True, (cut[1:] != 0) | (cut[:-1] != 0))]
-                    columns = [pa.array([np.append(cut, np.int32(0)).tobytes()]), pa.nulls(1, pa.binary())]
-                else:
-                    marks = [linked[end - len(c) : end].tobytes() for c, end in zip(sequences, ends)]
-                    columns = [batch.column(0), pa.array(marks, pa.binary())]
-                yield pa.record_batch(columns, names=["codes", "linked"])
-
-        folder = shared_work_dir(spark, "frequent-pairs")
-        coded.select("codes", "linked").mapInArrow(link, "codes binary, linked binary").write.parquet(folder)
-        coded = spark.read.parquet(folder)
-    return coded.select("codes")
+def frequent_phrases(coded: DataFrame, least: int, longest: int) -> DataFrame:
+    """The phrases of 2 to ``longest`` words that occur ``least`` times: ``phrase``, its words' numbers.
+
+    Two frequent phrases that start at neighbouring words make up one that is a word longer.
+    """
+    found = []
+    for length in range(2, longest + 1):
+        pairs = numbered(frequent_pairs(coded, least), F.col("pair")).checkpoint()
+        if length == 2:
+            phrases = pairs.select("place", F.unhex(F.lpad(F.hex("pair"), 16, "0")).alias("phrase"))
+        else:
+            start = found[-1].select((F.col("place") + 1).alias("left"), F.col("phrase").alias("start"))
+            end = found[-1].select((F.col("place") + 1).alias("right"), F.expr(f"substring(phrase, {4 * length - 7})").alias("end"))
+            halves = pairs.select("place", F.shiftright("pair", 32).alias("left"), F.expr("pair & 4294967295L").alias("right"))
+            phrases = halves.join(start, "left").join(end, "right").select("place", F.concat("start", "end").alias("phrase"))
+        found.append(phrases.checkpoint())
+        n_pairs = pairs.count()
+        if n_pairs == 0:
+            break
+        if length < longest:
+            coded = number_pairs(coded, pairs, n_pairs)
+    return reduce(DataFrame.unionByName, found).select("phrase")
 
 
 class PhraseTrie:
@@ -388,10 +416,7 @@ def mine_phrases(
     frequent = numbered(counted.where(F.col("n") >= least), F.desc("n"), F.col("lang"), F.col("word"))
     words = frequent.select("lang", "word", "n", (F.col("place") + 1).alias("code")).join(totals, "lang").checkpoint()
     coded = encode_words(texts, words, words.count())
-    pairs = count_phrases(coded, propose_phrases(coded, least, 2, 2)).where(F.col("a") >= least).checkpoint()
-    cut = cut_at_rare_pairs(coded, pairs)
-    more = count_phrases(cut, propose_phrases(cut, least, 3, longest)).where(F.col("a") >= least)
-    counts = pairs.unionByName(more).checkpoint()
+    counts = count_phrases(coded, frequent_phrases(coded, least, longest)).checkpoint()
     longer = counts.where("octet_length(phrase) > 8")
     inside = longer.select("a", F.expr("substring(phrase, 5)").alias("phrase")).unionByName(
         longer.select("a", F.expr("substring(phrase, 1, octet_length(phrase) - 4)").alias("phrase"))
