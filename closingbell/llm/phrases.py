@@ -36,6 +36,8 @@ PAIR_SHARD, PHRASE_SHARD, COUNTED_WORDS = 1 << 22, 1 << 20, 1 << 18
 COUNTS_IN_ROW = 1 << 15
 #: Words and phrases that are broadcast at a time; more of them take another pass over the texts.
 BROADCAST_WORDS, BROADCAST_PHRASES, BROADCAST_PAIRS = 1 << 19, 1 << 18, 1 << 22
+#: Parts in which the phrases of one language are ranked before the best of all parts are.
+RANKED_PARTS = 64
 UNKNOWN_LANGUAGE = "und"
 #: Words are numbered big-endian in stored phrases, so that SQL can take them apart.
 PHRASE_CODES = np.dtype(">i4")
@@ -428,6 +430,12 @@ def mine_phrases(
 
 
 def best_phrases(phrases: DataFrame, most: int) -> DataFrame:
-    """The ``most`` best phrases of each language, with their ``rank``, from 1."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.col("phrase"))
-    return phrases.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    """The ``most`` best phrases of each language, with their ``rank``, from 1.
+
+    Each language is first ranked in parts, so that no task sorts all its phrases.
+    """
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    best = phrases.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= most)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+    return ranked.where(F.col("rank") <= most)
