@@ -314,7 +314,7 @@ def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered CSV lines parsed once into typed bars by each file's header; rejected lines are stored beside them."""
     lines = delivered_csv.attach_headers(read_table(spark, tables_dir, "raw_bar_lines"))
     folder = shared_work_dir(spark, "scanned-lines")
-    delivered_csv.landed_lines(lines.withColumn("border", F.lit(False)), (";", ",")).write.parquet(folder)
+    delivered_csv.landed_lines(lines, (";", ",")).write.parquet(folder)
     return spark.read.parquet(folder).where("state = 'bar'").select(*bar_store.SCANNED_BAR_SCHEMA.names)
 
 
