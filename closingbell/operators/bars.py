@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closingbell.config import BAR_COLUMNS, STORED_BAR_COLUMNS, SourceColumns
 from closingbell.operators.report import complete_condition
@@ -46,14 +47,24 @@ def split_valid(bars: DataFrame, source: SourceColumns = SOURCE) -> tuple[DataFr
     return good, bad
 
 
+def _dealt_out(bars: DataFrame, columns: list[str]) -> DataFrame:
+    """The bars, those equal in ``columns`` in one partition.
+
+    Fractions are left out: grouping changes them (-0.0 to 0.0), and would deal
+    the rows out a second time.
+    """
+    exact = [f.name for f in bars.select(*columns).schema if not isinstance(f.dataType, T.FractionalType)]
+    return bars.repartition(*exact) if exact else bars
+
+
 def drop_exact_duplicates(bars: DataFrame) -> DataFrame:
     """One row per distinct bar over all columns; null equals null.
 
     Rows that differ in any column, even only in source_key or delivered_at,
-    are all kept. ``distinct`` aggregates partially in each task first, so
-    repeats inside one file never cross the network twice.
+    are all kept. Few bars repeat, so the rows are dealt out first: a task then
+    holds the distinct rows of one small partition, not those of a whole split.
     """
-    return bars.distinct()
+    return _dealt_out(bars, bars.columns).distinct()
 
 
 def dedupe_redelivered(bars: DataFrame, bar_columns: list[str] | None = None) -> DataFrame:
@@ -62,14 +73,15 @@ def dedupe_redelivered(bars: DataFrame, bar_columns: list[str] | None = None) ->
     Bars are equal when all bar columns (everything but source_key and
     delivered_at) are equal, nulls equal. The kept copy has the earliest
     delivered_at, ties to the smallest source_key. Computed as an aggregate
-    (min of the struct (delivered_at, source_key)) so that partial
-    aggregation collapses copies before the shuffle; no group is ever
-    collected or sorted as a whole.
+    (min of the struct (delivered_at, source_key)), so no group is ever
+    collected. Few bars are copies, so the rows are dealt out first: a task
+    then sorts one small partition, not a whole split.
     """
     bar_columns = bar_columns or BAR_COLUMNS
     # Grouping treats nulls as equal and, for doubles, NaN as equal to NaN.
     first = (
-        bars.groupBy(*bar_columns)
+        bars.repartition(*bar_columns)
+        .groupBy(*bar_columns)
         .agg(F.min(F.struct("delivered_at", "source_key")).alias("_first"))
         .select(*bar_columns, "_first.delivered_at", "_first.source_key")
     )
