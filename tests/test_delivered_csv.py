@@ -246,3 +246,11 @@ def test_list_store_and_audit_a_real_folder(spark, scratch):
     assert audit["2024-01-02/b.csv.gz"][0] == "not_csv"
     # Spark's file index leaves zero-byte files out of the listing.
     assert "2024-01-03/empty.csv" not in audit
+
+
+def test_a_file_is_named_relative_to_its_root():
+    path = "s3a://bars+eu/in.(1)/2024-01-02/a.csv"
+    assert delivered_csv.file_key(path, None) == path
+    for root in ("s3a://bars+eu/in.(1)", "/in.(1)/", "file:/in.(1)"):
+        assert delivered_csv.file_key(path, root) == "2024-01-02/a.csv"
+    assert delivered_csv.file_key(path, "/other") == path
