@@ -78,12 +78,11 @@ def dedupe_redelivered(bars: DataFrame, bar_columns: list[str] | None = None) ->
     then sorts one small partition, not a whole split.
     """
     bar_columns = bar_columns or BAR_COLUMNS
-    # Grouping treats nulls as equal and, for doubles, NaN as equal to NaN.
-    first = (
-        bars.repartition(*bar_columns)
-        .groupBy(*bar_columns)
-        .agg(F.min(F.struct("delivered_at", "source_key")).alias("_first"))
-        .select(*bar_columns, "_first.delivered_at", "_first.source_key")
-    )
-    return first.select(*STORED_BAR_COLUMNS)
-
+    fractions = [f.name for f in bars.select(*bar_columns).schema if isinstance(f.dataType, T.FractionalType)]
+    # Rows grouped by fractions are sorted twice, and a task holds both copies; by their texts, once.
+    # Grouping treats nulls as equal. Adding 0.0 makes 0.0 of -0.0, which equals it.
+    values = {c: F.col(c) + F.lit(0.0) for c in fractions}
+    keys = [values[c].cast("string").alias(f"_{c}") if c in values else F.col(c) for c in bar_columns]
+    copy = F.struct("delivered_at", "source_key", *[value.alias(c) for c, value in values.items()])
+    first = _dealt_out(bars, bar_columns).groupBy(*keys).agg(F.min(copy).alias("_first"))
+    return first.select(*[F.col(f"_first.{c}" if c not in bar_columns or c in values else c) for c in STORED_BAR_COLUMNS])

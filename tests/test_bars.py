@@ -16,3 +16,9 @@ def test_rows_are_dealt_out_once_and_before_any_aggregate(spark, method):
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") > plan.rindex("Aggregate")
     assert found.count() == 3
+
+
+def test_redelivered_bars_are_sorted_once(spark):
+    bars = spark.createDataFrame([], STORED_BAR_SCHEMA)
+    plan = dedupe_redelivered(bars)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
