@@ -200,12 +200,14 @@ def bar_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def drop_exact_duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars with exact repeats removed."""
-    return bar_ops.drop_exact_duplicates(_bars(spark, tables_dir))
+    bars = _bars(spark, tables_dir)
+    return bar_ops.drop_exact_duplicates(bars, bars.count())
 
 
 def dedupe_redelivered_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First delivery of every bar sent more than once."""
-    return bar_ops.dedupe_redelivered(_bars(spark, tables_dir))
+    bars = _bars(spark, tables_dir)
+    return bar_ops.dedupe_redelivered(bars, n_bars=bars.count())
 
 
 # --- market analytics -------------------------------------------------------

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closingbell.operators.bars import dedupe_redelivered, split_valid
+from closingbell.operators.bars import dealt_out, dedupe_redelivered, split_valid
 from closingbell.operators.report import daily_report
 from closingbell.plans import ledger as ledger_ops
 from closingbell.sinks.warehouse import WarehouseTable
@@ -69,10 +69,12 @@ def rebuild_history(
 
     Bars that break a validation rule go to ``rejected_bars`` with their
     reason. The calendar days from ``first_day`` to ``last_day`` are recorded
-    as processed once the table is written.
+    as processed once the table is written. The bars are counted first: the more
+    there are, the more tasks share them, so that a task's memory stays the same.
     """
     ensure_checkpoint_dir(spark)
-    good, rejected = split_valid(dedupe_redelivered(bars).checkpoint())
+    n_bars = bars.count()
+    good, rejected = split_valid(dedupe_redelivered(bars, n_bars=n_bars).checkpoint())
     rejected.write.mode("overwrite").parquet(rejected_bars)
-    table.replace_all(daily_report(good, None))
+    table.replace_all(daily_report(dealt_out(good, ["ISIN", "Date"], n_bars), None))
     ledger_ops.append_to_ledger(spark, ledger_path, ledger_ops.calendar_days(spark, first_day, last_day), run_time)

@@ -3,6 +3,7 @@
 import pytest
 
 from closingbell.config import STORED_BAR_SCHEMA
+from closingbell.operators import bars as bar_ops
 from closingbell.operators.bars import dedupe_redelivered, drop_exact_duplicates
 
 
@@ -22,3 +23,13 @@ def test_redelivered_bars_are_sorted_once(spark):
     bars = spark.createDataFrame([], STORED_BAR_SCHEMA)
     plan = dedupe_redelivered(bars)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("method", [drop_exact_duplicates, dedupe_redelivered])
+def test_more_bars_are_shared_by_more_tasks(spark, monkeypatch, method):
+    monkeypatch.setattr(bar_ops, "BARS_PER_TASK", 10)
+    number = STORED_BAR_SCHEMA.names.index("SecurityID")
+    rows = [tuple(i % 150 if at == number else None for at in range(len(STORED_BAR_SCHEMA))) for i in range(300)]
+    found = method(spark.createDataFrame(rows, STORED_BAR_SCHEMA), n_bars=len(rows))
+    assert found.rdd.getNumPartitions() == 30
+    assert found.count() == 150
