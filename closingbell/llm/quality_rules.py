@@ -38,9 +38,11 @@ RULES = (
     Rule("repeated lines", "n_dup_lines > 2 and n_dup_lines > 0.3 * (1 + length(text) - length(replace(text, '\\n', '')))"),
     Rule("words of odd length", "word_chars < 2.5 * n_words or word_chars > 15 * n_words"),
     # Vowel signs count as letters; texts with enough letters proper need no second count.
+    # Letters are taken out a run at a time, since matching them one by one is slow.
     Rule(
         "few letters",
-        r"regexp_count(text, '\\p{L}') < 0.6 * word_chars and regexp_count(text, '[\\p{L}\\p{M}]') < 0.6 * word_chars",
+        r"length(text) - length(regexp_replace(text, '\\p{L}+', '')) < 0.6 * word_chars"
+        r" and length(text) - length(regexp_replace(text, '[\\p{L}\\p{M}]+', '')) < 0.6 * word_chars",
     ),
     Rule("shouting", r"regexp_count(text, '\\p{Lu}') > 0.4 * word_chars"),
     Rule("exclamations", "5 * regexp_count(text, '[!?]') > n_words"),
@@ -87,10 +89,13 @@ def _repeated_places(hashes: Column) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """Words that lie in a window of words which the text holds twice or more, the first included."""
-    last = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(1))
-    hashes = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, REPEAT_WINDOW)))
+
+    def windows(own: Column) -> Column:
+        last = F.greatest(F.size(own) - REPEAT_WINDOW, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(own, i + k) for k in range(REPEAT_WINDOW)]))
+
     return _named(
-        hashes,
+        _named(F.transform(words, lambda word: F.xxhash64(word)), windows),  # each word's text is hashed once
         lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(_covered(_repeated_places(h))),
     )
 

@@ -18,7 +18,7 @@ from closingbell.llm.language_id import identify_languages, learn_profiles
 from closingbell.llm.license_scan import TEMPLATES, LicenseIndex, scan_licenses
 from closingbell.llm.quality_model import learn_quality, score_quality
 from closingbell.llm.repeated_passages import cut_repeated_passages
-from closingbell.llm.rows import with_row_key
+from closingbell.llm.rows import WORD_PATTERN, with_row_key, word_count
 from closingbell.llm.simhash import fingerprint, near_duplicates
 from closingbell.llm.source_mix import mix_sources
 
@@ -308,3 +308,13 @@ def test_mix_meets_targets_with_null_and_repeated_ids(spark, ids):
     taken = mixed.groupBy("doc.source").agg(F.sum(F.expr("size * copies")).alias("taken"), F.max("target").alias("target"))
     for row in taken.collect():
         assert abs(row.taken - row.target) <= 30
+
+
+def test_words_are_counted_without_cutting_texts_into_words(spark):
+    texts = ["", " \t ", "one", " two joined\x1fwords \x0b\x0c\r\nthree ", "\U0001d4d0 　 x", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = F.size(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)))
+    both = docs.select(word_count(F.col("text")), F.when(F.col("text").isNull(), 0).otherwise(words))
+    assert all(counted == cut for counted, cut in both.collect())
+    plan = docs.select(word_count(F.col("text")))._jdf.queryExecution().toString()
+    assert "regexp" not in plan
